@@ -48,6 +48,18 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
             for st in fs.listStatus(jp)]
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds at least one data file (stops at the first one)."""
+    fs, jp = _jpath(spark, path)
+    if not fs.exists(jp):
+        return False
+    it = fs.listFiles(jp, False)
+    while it.hasNext():
+        if not it.next().getPath().getName().startswith((".", "_")):
+            return True
+    return False
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jp = _jpath(spark, path)
     out = fs.create(jp, True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from paddock.operators.tables import Warehouse, write_text
+from paddock.operators.tables import Warehouse, has_files, write_text
 from paddock.sources.feeds import FEEDS, FeedSpec
 from paddock.sources.files import LANDED_AT_COL, SOURCE_FILE_COL, read_feed
 from paddock.sources.rescue import RESCUED
@@ -75,8 +75,14 @@ class FeedRun:
 
 def start_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec, landing_path: str, *,
                max_files: int | None = DEFAULT_MAX_FILES) -> FeedRun:
-    """Start the available-now ingestion stream of one feed; returns at once."""
+    """Start the available-now ingestion stream of one feed; returns at once.
+
+    A feed with no landed file yet is skipped (no stream, no stored schema), so
+    its schema is inferred from real files at its first non-empty run.
+    """
     vdir = wh.latest_version(BRONZE, spec.name) or wh.new_version(BRONZE, spec.name)
+    if not has_files(spark, landing_path):
+        return FeedRun(spec.name, vdir, "", StructType([]), False)
     version = vdir.rsplit("/", 1)[1]
     checkpoint = wh.checkpoint_dir(BRONZE, spec.name, version)
     schema_dir = f"{wh.schema_dir(spec.name)}/{version}"
@@ -97,6 +103,8 @@ def await_runs(wh: Warehouse, runs: list[FeedRun]) -> None:
     """Wait for every stream; publish each finished table; raise the first error."""
     errors = []
     for run in runs:
+        if run.query is None:
+            continue
         try:
             run.query.awaitTermination()
             exc = run.query.exception()
@@ -149,3 +157,12 @@ def read_bronze(wh: Warehouse, feed: str, lineage: bool = False) -> DataFrame:
         raise FileNotFoundError(f"bronze table {feed} does not exist")
     df = wh.read_version(vdir)
     return df if lineage else df.select(*bronze_columns(df))
+
+
+def stored_schema(wh: Warehouse, feed: str) -> StructType | None:
+    """The schema the current bronze version of ``feed`` was ingested with."""
+    from paddock.sources.schema import load_schema
+    vdir = wh.current_version(BRONZE, feed) or wh.latest_version(BRONZE, feed)
+    if vdir is None:
+        return None
+    return load_schema(wh.spark, f"{wh.schema_dir(feed)}/{vdir.rsplit('/', 1)[1]}")
