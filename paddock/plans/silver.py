@@ -86,15 +86,15 @@ SNAPSHOTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame], dict]] = {
 
 # -- dimensions ---------------------------------------------------------------
 
-DRIVER_SCD2 = StructType.fromDDL(
+DRIVER_SCD2 = (
     "driver_id bigint, driver_ref string, name string, dob string, nationality string, "
     "number bigint, ingestion_date timestamp, is_current boolean, start_date timestamp, "
     "end_date timestamp")
-CIRCUIT_SCD2 = StructType.fromDDL(
+CIRCUIT_SCD2 = (
     "circuit_id bigint, circuit_ref string, name string, location string, country string, "
     "latitude double, longitude double, altitude double, ingestion_date timestamp, "
     "is_current boolean, start_date timestamp, end_date timestamp")
-CONSTRUCTOR_SCD2 = StructType.fromDDL(
+CONSTRUCTOR_SCD2 = (
     "constructor_id bigint, constructor_ref string, name string, nationality string, "
     "ingestion_date timestamp, is_current boolean, start_date timestamp, end_date timestamp")
 
@@ -129,9 +129,13 @@ class Dimension:
     feed: str
     key: str
     tracked: tuple[str, ...]
-    schema: StructType
+    ddl: str
     source: Callable[[DataFrame], DataFrame]
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.ddl)
+
 
 DIMENSIONS: dict[str, Dimension] = {
     "driver_scd2": Dimension("driver_scd2", "drivers", "driver_id",

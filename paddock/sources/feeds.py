@@ -43,7 +43,18 @@ class FeedSpec:
 
     @property
     def feed_columns(self) -> list[str]:
-        return [f.name for f in self.raw_struct.fields]
+        """Column names of the raw layout (read from the DDL text, no session needed)."""
+        names, depth, start = [], 0, 0
+        text = self.raw_schema + ","
+        for i, ch in enumerate(text):
+            if ch == "<":
+                depth += 1
+            elif ch == ">":
+                depth -= 1
+            elif ch == "," and depth == 0:
+                names.append(text[start:i].strip().split()[0].strip("`"))
+                start = i + 1
+        return names
 
 
 DRIVERS = FeedSpec(
