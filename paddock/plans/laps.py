@@ -244,3 +244,119 @@ def run_approx_lap_time_quantiles_by_circuit(spark, d):
 
 def run_stratified_lap_sample(spark, d):
     return stratified_lap_sample(_t(spark, d, "lap_times"), _t(spark, d, "races"))
+
+
+# -- reference SQL (DuckDB, over the feed tables registered as views) ---------------
+# Independent statements of what each job returns; tests compare them with Spark.
+
+_LAPS_CTES = r"""
+laps AS (
+  SELECT raceId, driverId, lap, milliseconds, position FROM (
+    SELECT raceId, driverId, lap, milliseconds, position,
+           row_number() OVER (PARTITION BY raceId, driverId, lap
+                              ORDER BY milliseconds, position NULLS LAST) AS rn
+    FROM lap_times
+    WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL
+      AND milliseconds IS NOT NULL) WHERE rn = 1),
+stops AS (
+  SELECT raceId, driverId, stop, min(lap) AS lap FROM pit_stops
+  WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND stop IS NOT NULL AND lap IS NOT NULL
+  GROUP BY ALL),
+races_latest AS (
+  SELECT raceId, circuitId, year AS season FROM (
+    SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY landed_at DESC, year DESC,
+      round DESC, circuitId DESC, name DESC, date DESC, time DESC, url DESC) AS rn
+    FROM races WHERE raceId IS NOT NULL) WHERE rn = 1)
+"""
+_LAPS_SQL = "WITH " + _LAPS_CTES
+
+FASTEST_LAP_PER_RACE_SQL = _LAPS_SQL + r"""
+SELECT raceId, driverId, lap, milliseconds FROM (
+  SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY milliseconds, driverId, lap) AS rn
+  FROM laps) WHERE rn = 1
+"""
+
+CIRCUIT_LAP_RECORD_SQL = _LAPS_SQL + r"""
+SELECT circuitId, season, raceId, driverId, lap, milliseconds FROM (
+  SELECT l.*, r.circuitId, r.season,
+         row_number() OVER (PARTITION BY r.circuitId
+                            ORDER BY l.milliseconds, r.season, l.raceId, l.driverId, l.lap) AS rn
+  FROM laps l JOIN races_latest r ON l.raceId = r.raceId) WHERE rn = 1
+"""
+
+TOP_FASTEST_LAPS_PER_CIRCUIT_SQL = _LAPS_SQL + r"""
+SELECT circuitId, CAST(place AS INTEGER) AS place, raceId, driverId, lap, milliseconds FROM (
+  SELECT l.*, r.circuitId,
+         row_number() OVER (PARTITION BY r.circuitId
+                            ORDER BY l.milliseconds, l.raceId, l.driverId, l.lap) AS place
+  FROM laps l JOIN races_latest r ON l.raceId = r.raceId) WHERE place <= 10
+"""
+
+LAP_TIME_OUTLIERS_SQL = _LAPS_SQL + r"""
+, s AS (SELECT raceId, avg(milliseconds) AS mu, stddev_pop(milliseconds) AS sd FROM laps GROUP BY 1)
+SELECT l.raceId, l.driverId, l.lap, l.milliseconds, (l.milliseconds - s.mu) / s.sd AS z
+FROM laps l JOIN s USING (raceId)
+WHERE s.sd > 0 AND abs((l.milliseconds - s.mu) / s.sd) > 3
+"""
+
+STINT_SUMMARY_SQL = _LAPS_SQL + r"""
+, stop_laps AS (SELECT DISTINCT raceId, driverId, lap FROM stops),
+with_stint AS (
+  SELECT l.raceId, l.driverId, l.lap, l.milliseconds,
+         1 + (SELECT count(*) FROM stop_laps s
+              WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap < l.lap) AS stint
+  FROM laps l),
+bounds AS (
+  SELECT w.raceId, w.driverId, w.stint,
+         coalesce((SELECT max(s.lap) FROM stop_laps s WHERE s.raceId = w.raceId
+                   AND s.driverId = w.driverId AND s.lap < min(w.lap)), 0) + 1 AS first_lap,
+         coalesce((SELECT min(s.lap) FROM stop_laps s WHERE s.raceId = w.raceId
+                   AND s.driverId = w.driverId AND s.lap >= max(w.lap)),
+                  (SELECT max(l2.lap) FROM laps l2 WHERE l2.raceId = w.raceId
+                   AND l2.driverId = w.driverId)) AS last_lap,
+         count(*) AS laps, avg(w.milliseconds) AS avg_ms
+  FROM with_stint w GROUP BY w.raceId, w.driverId, w.stint)
+SELECT raceId, driverId, CAST(stint AS INTEGER) AS stint, CAST(first_lap AS INTEGER) AS first_lap,
+       CAST(last_lap AS INTEGER) AS last_lap, laps, avg_ms FROM bounds
+"""
+
+PIT_LAP_TIME_LOSS_SQL = _LAPS_SQL + r"""
+, typical AS (
+  SELECT l.raceId, l.driverId, median(l.milliseconds) AS typical FROM laps l
+  WHERE NOT EXISTS (SELECT 1 FROM stops s WHERE s.raceId = l.raceId
+                    AND s.driverId = l.driverId AND s.lap = l.lap)
+  GROUP BY 1, 2)
+SELECT s.raceId, s.driverId, CAST(s.stop AS INTEGER) AS stop, CAST(s.lap AS INTEGER) AS lap,
+       l.milliseconds - t.typical AS loss_ms
+FROM stops s JOIN laps l ON s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap = l.lap
+JOIN typical t ON s.raceId = t.raceId AND s.driverId = t.driverId
+"""
+
+LAP_POSITION_CHANGES_SQL = _LAPS_SQL + r"""
+, per AS (SELECT raceId, driverId, max(lap) AS last_lap FROM laps GROUP BY 1, 2)
+SELECT p.raceId, p.driverId, p.last_lap, f.position AS start_position, e.position AS end_position,
+       f.position - e.position AS gained
+FROM per p
+LEFT JOIN laps f ON f.raceId = p.raceId AND f.driverId = p.driverId AND f.lap = 1
+LEFT JOIN laps e ON e.raceId = p.raceId AND e.driverId = p.driverId AND e.lap = p.last_lap
+"""
+
+LAPS_LED_SQL = _LAPS_SQL + r"""
+SELECT raceId, driverId, count(*) AS laps_led FROM laps WHERE position = 1 GROUP BY 1, 2
+"""
+
+RESULTS_LAPS_RECONCILIATION_SQL = r"""
+WITH latest_results AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY resultId ORDER BY landed_at DESC) AS rn
+    FROM results WHERE resultId IS NOT NULL) WHERE rn = 1),
+""" + _LAPS_CTES + r"""
+, per AS (SELECT raceId, driverId, count(*) AS lap_rows, max(lap) AS max_lap,
+                 sum(milliseconds) AS lap_ms_sum FROM laps GROUP BY 1, 2)
+SELECT r.resultId, r.raceId, r.driverId, r.laps AS result_laps, p.lap_rows, p.max_lap,
+       p.lap_ms_sum,
+       CASE WHEN regexp_full_match(r.milliseconds, '\d+') THEN TRY_CAST(r.milliseconds AS BIGINT)
+       END AS result_ms,
+       r.laps = p.max_lap AS laps_match
+FROM latest_results r JOIN per p ON r.raceId = p.raceId AND r.driverId = p.driverId
+"""

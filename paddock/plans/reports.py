@@ -339,3 +339,196 @@ def run_qualifying_best_time(spark, d):
 def run_qualifying_finish_correlation(spark, d):
     return qualifying_finish_correlation(_t(spark, d, "qualifying"), _t(spark, d, "results"),
                                          _t(spark, d, "races"))
+
+
+# -- reference SQL (DuckDB, over the feed tables registered as views) ---------------
+# Independent statements of what each report returns; tests compare them with the
+# Spark jobs.
+
+_LATEST_CTES = r"""
+latest_results AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT resultId, raceId, driverId, constructorId, number, grid, position, positionText,
+           positionOrder, points, laps, time, milliseconds, fastestLap, rank, fastestLapTime,
+           fastestLapSpeed, statusId, landed_at,
+           row_number() OVER (PARTITION BY resultId ORDER BY landed_at DESC, raceId DESC,
+             driverId DESC, constructorId DESC, number DESC, grid DESC, position DESC,
+             positionText DESC, positionOrder DESC, points DESC, laps DESC, time DESC,
+             milliseconds DESC, fastestLap DESC, rank DESC, fastestLapTime DESC,
+             fastestLapSpeed DESC, statusId DESC) AS rn
+    FROM results WHERE resultId IS NOT NULL) WHERE rn = 1),
+latest_races AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT raceId, year, round, circuitId, name, date, time, url, landed_at,
+           row_number() OVER (PARTITION BY raceId ORDER BY landed_at DESC, year DESC,
+             round DESC, circuitId DESC, name DESC, date DESC, time DESC, url DESC) AS rn
+    FROM races WHERE raceId IS NOT NULL) WHERE rn = 1),
+rs AS (
+  SELECT r.*, ra.year AS season, ra.round AS race_round, ra.name AS race_name,
+         ra.date AS race_date_text,
+         (r.position IS NOT NULL AND r.position <> '\N') AS classified
+  FROM latest_results r JOIN latest_races ra ON r.raceId = ra.raceId)
+"""
+_LATEST_SQL = "WITH " + _LATEST_CTES
+
+RESULTS_UPSERT_LATEST_SQL = _LATEST_SQL + "SELECT * FROM latest_results"
+
+DRIVER_SEASON_STANDINGS_SQL = _LATEST_SQL + r"""
+, per AS (SELECT season, driverId, sum(coalesce(points, 0.0)) AS points,
+                 count(*) FILTER (WHERE classified AND positionOrder = 1) AS wins
+          FROM rs GROUP BY season, driverId)
+SELECT season, driverId, points, wins,
+       CAST(rank() OVER (PARTITION BY season ORDER BY points DESC) AS INTEGER) AS standing
+FROM per
+"""
+
+CONSTRUCTOR_SEASON_STANDINGS_SQL = _LATEST_SQL + r"""
+, per AS (SELECT season, constructorId, sum(coalesce(points, 0.0)) AS points,
+                 count(*) FILTER (WHERE classified AND positionOrder = 1) AS wins
+          FROM rs GROUP BY season, constructorId)
+SELECT season, constructorId, points, wins,
+       CAST(rank() OVER (PARTITION BY season ORDER BY points DESC) AS INTEGER) AS standing
+FROM per
+"""
+
+RACE_WINNERS_SQL = _LATEST_SQL + r"""
+SELECT raceId, season, race_round AS round, race_name, driverId, constructorId,
+       time AS winning_time, points
+FROM rs WHERE classified AND positionOrder = 1
+"""
+
+DRIVER_CAREER_SUMMARY_SQL = _LATEST_SQL + r"""
+SELECT driverId, count(DISTINCT raceId) AS starts,
+       count(*) FILTER (WHERE classified AND positionOrder = 1) AS wins,
+       count(*) FILTER (WHERE classified AND positionOrder <= 3) AS podiums,
+       sum(coalesce(points, 0.0)) AS points,
+       count(*) FILTER (WHERE positionText = 'R') AS retirements,
+       min(season) AS first_season, max(season) AS last_season
+FROM rs GROUP BY driverId
+"""
+
+POINTS_PROGRESSION_SQL = _LATEST_SQL + r"""
+, per AS (
+  SELECT season, driverId, raceId,
+         CASE WHEN regexp_full_match(race_date_text, '\d{4}-\d{2}-\d{2}')
+              THEN TRY_CAST(race_date_text AS DATE) END AS race_date,
+         sum(coalesce(points, 0.0)) AS p
+  FROM rs GROUP BY ALL)
+SELECT season, driverId, raceId, race_date,
+       sum(p) OVER (PARTITION BY season, driverId ORDER BY race_date, raceId
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM per WHERE race_date IS NOT NULL
+"""
+
+GRID_TO_FINISH_GAIN_SQL = _LATEST_SQL + r"""
+SELECT season, driverId, count(*) AS results, avg(grid - positionOrder) AS avg_gain
+FROM rs WHERE classified AND grid >= 1 GROUP BY season, driverId
+"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = _LATEST_SQL + r"""
+SELECT a.season, a.constructorId, a.driverId AS driver_a, b.driverId AS driver_b,
+       count(DISTINCT a.raceId) AS races,
+       count(*) FILTER (WHERE a.positionOrder < b.positionOrder) AS a_ahead,
+       count(*) FILTER (WHERE b.positionOrder < a.positionOrder) AS b_ahead
+FROM rs a JOIN rs b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
+                   AND a.driverId < b.driverId
+GROUP BY 1, 2, 3, 4
+"""
+
+FINISH_POSITION_HISTOGRAM_SQL = _LATEST_SQL + r"""
+, c AS (SELECT *, (position IS NOT NULL AND position <> '\N') AS cl FROM latest_results
+        WHERE driverId IS NOT NULL)
+SELECT driverId,
+  count(*) FILTER (WHERE cl AND positionOrder = 1) AS p1,
+  count(*) FILTER (WHERE cl AND positionOrder = 2) AS p2,
+  count(*) FILTER (WHERE cl AND positionOrder = 3) AS p3,
+  count(*) FILTER (WHERE cl AND positionOrder = 4) AS p4,
+  count(*) FILTER (WHERE cl AND positionOrder = 5) AS p5,
+  count(*) FILTER (WHERE cl AND positionOrder = 6) AS p6,
+  count(*) FILTER (WHERE cl AND positionOrder = 7) AS p7,
+  count(*) FILTER (WHERE cl AND positionOrder = 8) AS p8,
+  count(*) FILTER (WHERE cl AND positionOrder = 9) AS p9,
+  count(*) FILTER (WHERE cl AND positionOrder = 10) AS p10,
+  count(*) FILTER (WHERE cl AND positionOrder > 10) AS p_other,
+  count(*) FILTER (WHERE NOT cl OR positionOrder IS NULL OR positionOrder < 1) AS unclassified
+FROM c GROUP BY driverId
+"""
+
+CONSTRUCTOR_POINTS_ROLLUP_SQL = _LATEST_SQL + r"""
+, nat AS (SELECT constructorId, nationality FROM (
+    SELECT *, row_number() OVER (PARTITION BY constructorId ORDER BY landed_at DESC,
+      constructorRef DESC, name DESC, nationality DESC, url DESC) AS rn
+    FROM constructors WHERE constructorId IS NOT NULL) WHERE rn = 1),
+j AS (SELECT rs.season, nat.nationality, coalesce(rs.points, 0.0) AS pts
+      FROM rs LEFT JOIN nat ON rs.constructorId = nat.constructorId)
+SELECT 'detail' AS level, season, nationality, sum(pts) AS points FROM j GROUP BY 2, 3
+UNION ALL SELECT 'season', season, NULL, sum(pts) FROM j GROUP BY 2
+UNION ALL SELECT 'all', NULL, NULL, sum(pts) FROM j
+"""
+
+NATIONALITY_POINTS_BY_SEASON_SQL = _LATEST_SQL + r"""
+, nat AS (SELECT driverId, nationality FROM (
+    SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY landed_at DESC,
+      driverRef DESC, number DESC, code DESC, name DESC, dob DESC, nationality DESC,
+      url DESC) AS rn
+    FROM drivers WHERE driverId IS NOT NULL) WHERE rn = 1)
+SELECT rs.season, nat.nationality, count(DISTINCT rs.driverId) AS drivers,
+       sum(coalesce(rs.points, 0.0)) AS points
+FROM rs LEFT JOIN nat ON rs.driverId = nat.driverId GROUP BY 1, 2
+"""
+
+DNF_RATE_BY_CONSTRUCTOR_SQL = _LATEST_SQL + r"""
+SELECT season, constructorId, count(*) AS entries,
+       count(*) FILTER (WHERE positionText = 'R') AS dnfs,
+       (count(*) FILTER (WHERE positionText = 'R')) / count(*) AS dnf_rate
+FROM rs GROUP BY 1, 2
+"""
+
+SEASON_CALENDAR_SQL = _LATEST_SQL + r"""
+SELECT year AS season, count(*) AS races, count(DISTINCT circuitId) AS circuits,
+       min(CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(date AS DATE) END)
+         AS first_date,
+       max(CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(date AS DATE) END)
+         AS last_date
+FROM latest_races GROUP BY 1
+"""
+
+_QUALI_CTES = r"""
+q AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY qualifyId ORDER BY landed_at DESC, raceId DESC,
+      driverId DESC, constructorId DESC, number DESC, position DESC, q1 DESC, q2 DESC,
+      q3 DESC) AS rn
+    FROM qualifying WHERE qualifyId IS NOT NULL) WHERE rn = 1),
+t AS (SELECT *,
+  CASE WHEN regexp_full_match(q1, '\d+:\d{2}\.\d{3}') THEN
+    CAST(split_part(q1, ':', 1) AS BIGINT) * 60000
+    + CAST(split_part(split_part(q1, ':', 2), '.', 1) AS BIGINT) * 1000
+    + CAST(split_part(q1, '.', 2) AS BIGINT) END AS q1_ms,
+  CASE WHEN regexp_full_match(q2, '\d+:\d{2}\.\d{3}') THEN
+    CAST(split_part(q2, ':', 1) AS BIGINT) * 60000
+    + CAST(split_part(split_part(q2, ':', 2), '.', 1) AS BIGINT) * 1000
+    + CAST(split_part(q2, '.', 2) AS BIGINT) END AS q2_ms,
+  CASE WHEN regexp_full_match(q3, '\d+:\d{2}\.\d{3}') THEN
+    CAST(split_part(q3, ':', 1) AS BIGINT) * 60000
+    + CAST(split_part(split_part(q3, ':', 2), '.', 1) AS BIGINT) * 1000
+    + CAST(split_part(q3, '.', 2) AS BIGINT) END AS q3_ms
+  FROM q)
+"""
+_QUALI_SQL = "WITH " + _QUALI_CTES
+
+QUALIFYING_BEST_TIME_SQL = _QUALI_SQL + r"""
+SELECT qualifyId, raceId, driverId, least(q1_ms, q2_ms, q3_ms) AS best_ms,
+  CASE WHEN q3_ms = least(q1_ms, q2_ms, q3_ms) THEN 'q3'
+       WHEN q2_ms = least(q1_ms, q2_ms, q3_ms) THEN 'q2'
+       WHEN q1_ms = least(q1_ms, q2_ms, q3_ms) THEN 'q1' END AS session
+FROM t
+"""
+
+QUALIFYING_FINISH_CORRELATION_SQL = "WITH " + _QUALI_CTES + "," + _LATEST_CTES + r"""
+, pairs AS (SELECT rs.season, CAST(q.position AS DOUBLE) AS x, CAST(rs.positionOrder AS DOUBLE) AS y
+            FROM rs JOIN q ON rs.raceId = q.raceId AND rs.driverId = q.driverId
+            WHERE q.position IS NOT NULL AND rs.positionOrder IS NOT NULL)
+SELECT season, count(*) AS pairs,
+       CASE WHEN stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END AS pearson
+FROM pairs GROUP BY season HAVING count(*) >= 3
+"""
