@@ -13,8 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.sources.feeds import (CSV_HEADER, CSV_POSITIONAL, JSON_ARRAY, JSON_LINES,
                                    FeedSpec)
-from paddock.sources.rescue import (CORRUPT, csv_surplus_fields, type_json_record,
-                                    type_text_columns)
+from paddock.sources.rescue import (CORRUPT, type_json_records, type_text_columns,
+                                    with_csv_surplus)
 
 SOURCE_FILE_COL = "_source_file"
 LANDED_AT_COL = "_landed_at"
@@ -80,8 +80,7 @@ def read_json_feed(spark: SparkSession, path: str, schema: StructType, multiline
                    streaming: bool = False, max_files: int | None = None) -> DataFrame:
     """Typed rows of a JSON feed with ``_rescued_data`` and lineage columns."""
     records = read_json_records(spark, path, multiline, streaming=streaming, max_files=max_files)
-    return records.select(*type_json_record(F.col("record"), schema),
-                          SOURCE_FILE_COL, LANDED_AT_COL)
+    return type_json_records(records, "record", schema)
 
 
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType, header: bool, *,
@@ -99,8 +98,8 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType, header: bo
     # quoted; positional feeds stay splittable.
     reader = reader.option("multiLine", "true" if header else "false")
     raw = reader.load(path).select("*", *_lineage())
-    surplus = csv_surplus_fields(F.col(CORRUPT), len(schema.fields))
-    return raw.select(*type_text_columns(schema, extra=surplus), SOURCE_FILE_COL, LANDED_AT_COL)
+    staged, surplus = with_csv_surplus(raw, CORRUPT, len(schema.fields))
+    return type_text_columns(staged, schema, extra=surplus).drop(CORRUPT)
 
 
 def read_feed(spark: SparkSession, spec: FeedSpec, path: str, schema: StructType, *,

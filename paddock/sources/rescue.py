@@ -12,7 +12,7 @@ same in batch and in a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, DateType, MapType, StringType,
                                StructType, TimestampType)
@@ -42,64 +42,91 @@ def convert_text(text: Column, dtype: DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def _rescue_map(texts: dict[str, Column], values: dict[str, Column]) -> Column:
-    """map(field -> original text) of present values that failed to convert."""
+def _rescue_pairs(names: list[str]) -> list[Column]:
     pairs = []
-    for name, text in texts.items():
-        pairs += [F.lit(name), F.when(text.isNotNull() & values[name].isNull(), text)]
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+    for name in names:
+        text, value = F.col(f"`__t_{name}`"), F.col(f"`__v_{name}`")
+        pairs += [F.lit(name), F.when(text.isNotNull() & value.isNull(), text)]
+    return pairs
 
 
-def _finish(rescue: Column) -> Column:
-    return F.when(F.size(rescue) > 0, F.to_json(rescue)).cast("string")
+def _empty_map() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
-def type_json_record(record: Column, schema: StructType) -> list[Column]:
-    """Columns of ``schema`` (plus ``_rescued_data``) from one JSON record's text."""
-    fields = F.from_json(record, "map<string,string>")
+def _typed(df: DataFrame, schema: StructType, texts: dict[str, Column],
+           extra: list[Column]) -> DataFrame:
+    """Two projections: texts and converted values side by side, then the output.
+
+    Keeping them in separate projections means each source text is parsed and
+    converted once, however often the rescue check refers to it.
+    """
+    names = [f.name for f in schema.fields]
+    keep = [c for c in df.columns if c not in texts]
+    staged = df.select(*keep, *[texts[n].alias(f"__t_{n}") for n in names])
+    staged = staged.select(*staged.columns, *[
+        convert_text(F.col(f"`__t_{f.name}`"), f.dataType).alias(f"__v_{f.name}")
+        for f in schema.fields])
+    bad = (F.map_filter(F.create_map(*_rescue_pairs(names)), lambda k, v: v.isNotNull())
+           if names else _empty_map())
+    rescue = F.map_concat(bad, *extra) if extra else bad
+    out = [F.col(f"`__v_{n}`").alias(n) for n in names]
+    passthrough = [c for c in keep if not c.startswith("__")]
+    return staged.select(*out, F.when(F.size(rescue) > 0, F.to_json(rescue)).cast("string")
+                         .alias(RESCUED), *passthrough)
+
+
+def type_json_records(df: DataFrame, record: str, schema: StructType) -> DataFrame:
+    """Rows of ``schema`` (plus ``_rescued_data``) from the JSON text in column ``record``.
+
+    Other columns of ``df`` pass through. Each record is parsed once into a
+    ``map<string,string>`` of field texts.
+    """
+    parsed = df.withColumn("__fields", F.from_json(F.col(record), "map<string,string>"))
+    fields = F.col("__fields")
     texts = {f.name: F.try_element_at(fields, F.lit(f.name)) for f in schema.fields}
-    values = {f.name: convert_text(texts[f.name], f.dataType) for f in schema.fields}
     known = F.array(*[F.lit(f.name) for f in schema.fields]) if schema.fields \
         else F.array().cast("array<string>")
-    unknown = F.map_filter(fields, lambda k, v: ~F.array_contains(known, k) & v.isNotNull())
-    unreadable = F.when(fields.isNull() & (F.trim(record) != ""),
-                        F.create_map(F.lit(CORRUPT), record))
-    rescue = F.map_concat(_rescue_map(texts, values),
-                          F.coalesce(unknown, F.create_map().cast("map<string,string>")),
-                          F.coalesce(unreadable, F.create_map().cast("map<string,string>")))
-    cols = [values[f.name].alias(f.name) for f in schema.fields]
-    return cols + [_finish(rescue).alias(RESCUED)]
+    unknown = F.coalesce(F.map_filter(fields, lambda k, v: ~F.array_contains(known, k)
+                                      & v.isNotNull()), _empty_map())
+    unreadable = F.coalesce(F.when(fields.isNull() & (F.trim(F.col(record)) != ""),
+                                   F.create_map(F.lit(CORRUPT), F.col(record))), _empty_map())
+    staged = parsed.select("*", unknown.alias("__unknown"), unreadable.alias("__unreadable"))
+    out = _typed(staged, schema, texts, [F.col("__unknown"), F.col("__unreadable")])
+    return out.drop(record)
 
 
-def type_text_columns(schema: StructType, extra: Column | None = None) -> list[Column]:
-    """Columns of ``schema`` (plus ``_rescued_data``) from string columns of the same names.
+def type_text_columns(df: DataFrame, schema: StructType, extra: Column | None = None) -> DataFrame:
+    """Rows of ``schema`` (plus ``_rescued_data``) from string columns of the same names.
 
     ``extra`` is an optional ``map<string,string>`` of fields found beyond the
     schema, such as the surplus fields of a CSV line with too many values.
     """
-    texts = {f.name: F.col(f"`{f.name}`") for f in schema.fields}
-    values = {f.name: convert_text(texts[f.name], f.dataType) for f in schema.fields}
-    rescue = _rescue_map(texts, values)
+    staged = df
+    extras = []
     if extra is not None:
-        rescue = F.map_concat(rescue, F.coalesce(extra, F.create_map().cast("map<string,string>")))
-    cols = [values[f.name].alias(f.name) for f in schema.fields]
-    return cols + [_finish(rescue).alias(RESCUED)]
+        staged = df.withColumn("__extra", F.coalesce(extra, _empty_map()))
+        extras = [F.col("__extra")]
+    texts = {f.name: F.col(f"`{f.name}`") for f in schema.fields}
+    return _typed(staged, schema, texts, extras)
 
 
-def csv_surplus_fields(corrupt: Column, width: int, surplus_slots: int = 64) -> Column:
-    """``map(_c<i> -> text)`` of the fields a malformed CSV line holds beyond ``width``.
+def with_csv_surplus(df: DataFrame, corrupt: str, width: int,
+                     surplus_slots: int = 64) -> tuple[DataFrame, Column]:
+    """Parse the raw text of malformed CSV lines once; return the fields beyond ``width``.
 
-    Spark keeps the raw text of a line whose field count differs from the schema;
-    it is parsed again with room for more fields. Positions count from 0, as in
-    Spark's names for headerless columns.
+    Spark keeps the raw text of a line whose field count differs from the schema.
+    That text is parsed again with room for ``surplus_slots`` more fields, into a
+    column of its own, and the surplus becomes ``map(_c<i> -> text)``
+    (positions count from 0, as in Spark's names for headerless columns).
     """
     names = [f"_c{i}" for i in range(width + surplus_slots)]
     ddl = ", ".join(f"`{n}` string" for n in names)
-    parsed = F.from_csv(corrupt, ddl, {"escape": '"'})
+    staged = df.withColumn("__surplus", F.when(F.col(corrupt).isNotNull(),
+                                               F.from_csv(F.col(corrupt), ddl, {"escape": '"'})))
     pairs = []
     for n in names[width:]:
-        pairs += [F.lit(n), parsed[n]]
-    return F.when(corrupt.isNotNull(),
-                  F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull()))
+        pairs += [F.lit(n), F.col("__surplus")[n]]
+    surplus = F.when(F.col("__surplus").isNotNull(),
+                     F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull()))
+    return staged, surplus

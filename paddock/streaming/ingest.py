@@ -12,6 +12,7 @@ that was ingested before can hide or double the reloaded rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,37 +74,53 @@ class FeedRun:
     query: StreamingQuery | None = None
 
 
-def start_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec, landing_path: str, *,
-               max_files: int | None = DEFAULT_MAX_FILES) -> FeedRun:
-    """Start the available-now ingestion stream of one feed; returns at once.
+def prepare_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec,
+                 landing_path: str) -> FeedRun | None:
+    """Resolve a feed's table version, checkpoint and schema (inferring it on a first run).
 
-    A feed with no landed file yet is skipped (no stream, no stored schema), so
-    its schema is inferred from real files at its first non-empty run.
+    Returns None for a feed with no landed file yet: no stream runs and no
+    schema is stored, so the schema is inferred from real files at its first
+    non-empty run.
     """
     vdir = wh.latest_version(BRONZE, spec.name) or wh.new_version(BRONZE, spec.name)
     if not has_files(spark, landing_path):
-        return FeedRun(spec.name, vdir, "", StructType([]), False)
+        return None
     version = vdir.rsplit("/", 1)[1]
     checkpoint = wh.checkpoint_dir(BRONZE, spec.name, version)
     schema_dir = f"{wh.schema_dir(spec.name)}/{version}"
     schema, inferred = load_or_infer_schema(spark, spec, landing_path, schema_dir)
-    typed = read_feed(spark, spec, landing_path, schema, streaming=True, max_files=max_files)
+    return FeedRun(spec.name, vdir, checkpoint, schema, inferred)
+
+
+def launch(spark: SparkSession, spec: FeedSpec, run: FeedRun, landing_path: str, *,
+           max_files: int | None = DEFAULT_MAX_FILES) -> FeedRun:
+    """Start the available-now ingestion stream of a prepared feed; returns at once."""
+    typed = read_feed(spark, spec, landing_path, run.schema, streaming=True, max_files=max_files)
     bronze = to_bronze(typed, spec)
-    query = (bronze.writeStream.format("parquet")
-             .queryName(f"ingest_{spec.name}_{version}")
-             .option("checkpointLocation", checkpoint)
-             .option("path", vdir)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start())
-    return FeedRun(spec.name, vdir, checkpoint, schema, inferred, bronze.schema, query)
+    version = run.version_dir.rsplit("/", 1)[1]
+    run.bronze_schema = bronze.schema
+    run.query = (bronze.writeStream.format("parquet")
+                 .queryName(f"ingest_{spec.name}_{version}")
+                 .option("checkpointLocation", run.checkpoint)
+                 .option("path", run.version_dir)
+                 .outputMode("append")
+                 .trigger(availableNow=True)
+                 .start())
+    return run
+
+
+def start_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec, landing_path: str, *,
+               max_files: int | None = DEFAULT_MAX_FILES) -> FeedRun | None:
+    """Prepare and start one feed's ingestion stream; None if nothing has landed."""
+    run = prepare_feed(spark, wh, spec, landing_path)
+    return None if run is None else launch(spark, spec, run, landing_path, max_files=max_files)
 
 
 def await_runs(wh: Warehouse, runs: list[FeedRun]) -> None:
     """Wait for every stream; publish each finished table; raise the first error."""
     errors = []
     for run in runs:
-        if run.query is None:
+        if run is None or run.query is None:
             continue
         try:
             run.query.awaitTermination()
@@ -115,7 +132,7 @@ def await_runs(wh: Warehouse, runs: list[FeedRun]) -> None:
             errors.append(err)
     if errors:
         for run in runs:
-            if run.query is not None and run.query.isActive:
+            if run is not None and run.query is not None and run.query.isActive:
                 run.query.stop()
         raise errors[0]
 
@@ -128,8 +145,14 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landing_root: str,
     ``landing_root`` holds one folder per feed, named as the feed.
     """
     names = feeds or list(FEEDS)
-    runs = [start_feed(spark, wh, FEEDS[n], f"{landing_root}/{n}", max_files=max_files)
-            for n in names]
+    # Schemas first (a first run infers them; the feeds' inference jobs run side
+    # by side), then all streams run together.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = [(n, pool.submit(prepare_feed, spark, wh, FEEDS[n], f"{landing_root}/{n}"))
+                   for n in names]
+        prepared = [(n, f.result()) for n, f in futures]
+    runs = [launch(spark, FEEDS[n], run, f"{landing_root}/{n}", max_files=max_files)
+            for n, run in prepared if run is not None]
     await_runs(wh, runs)
     return runs
 
