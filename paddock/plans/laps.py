@@ -12,9 +12,10 @@ length of a race.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import digits_as_bigint, uniform_hash
 from paddock.plans.reports import latest_races, latest_results
 from paddock.sources.tables import read_feed_table
 
@@ -156,8 +157,7 @@ def results_laps_reconciliation(results: DataFrame, lap_times: DataFrame) -> Dat
         F.sum("milliseconds").alias("lap_ms_sum"))
     r = latest_results(results)
     j = r.join(per, keys, "inner")
-    result_ms: Column = F.when(F.col("milliseconds").rlike(r"^\d+$"),
-                               F.col("milliseconds").try_cast("bigint"))
+    result_ms = digits_as_bigint("milliseconds")
     return j.select("resultId", "raceId", "driverId", F.col("laps").alias("result_laps"),
                     "lap_rows", "max_lap", "lap_ms_sum", result_ms.alias("result_ms"),
                     (F.col("laps") == F.col("max_lap")).alias("laps_match"))
@@ -178,12 +178,6 @@ def approx_lap_time_quantiles_by_circuit(lap_times: DataFrame, races: DataFrame,
                     F.col("q")[2].alias("p90"))
 
 
-def uniform_hash(cols: list[str], seed: int) -> Column:
-    """A repeatable value in [0, 1) per row, independent of partitioning."""
-    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
-    return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-
-
 def stratified_lap_sample(lap_times: DataFrame, races: DataFrame, fraction: float = 0.01,
                           seed: int = 42) -> DataFrame:
     """Keep each lap independently with probability ``fraction`` (Bernoulli per lap).

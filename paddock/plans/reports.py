@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import classified, lap_time_ms, race_date
 from paddock.operators.latest import latest_per_key, upsert_latest
-from paddock.sources.feeds import FEEDS, LANDED_AT, MISSING_MARKER
+from paddock.sources.feeds import FEEDS, LANDED_AT
 from paddock.sources.tables import read_feed_table
 
 
@@ -45,16 +46,6 @@ def latest_rows(df: DataFrame, feed: str, key: str) -> DataFrame:
                           [c for c in cols if c != key])
 
 
-def classified(position: str = "position") -> Column:
-    return F.col(position).isNotNull() & (F.col(position) != MISSING_MARKER)
-
-
-def race_date(col: str = "date") -> Column:
-    """The race date text read as ``yyyy-MM-dd``; NULL when it does not parse."""
-    return F.when(F.col(col).rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                  F.try_to_date(F.col(col), "yyyy-MM-dd"))
-
-
 def results_with_season(results: DataFrame, races: DataFrame) -> DataFrame:
     """Latest results inner-joined to latest races, with ``season`` (the race year)."""
     ra = latest_races(races).select("raceId", F.col("year").alias("season"), "round",
@@ -234,13 +225,8 @@ def qualifying_times(qualifying: DataFrame) -> DataFrame:
     """Latest row per qualifyId with each session time in milliseconds and the best one."""
     q = latest_rows(qualifying, "qualifying", "qualifyId")
 
-    def ms(c: str) -> Column:
-        m = F.regexp_extract(F.col(c), r"^(\d+):(\d{2})\.(\d{3})$", 0)
-        parts = [F.regexp_extract(F.col(c), r"^(\d+):(\d{2})\.(\d{3})$", i).cast("bigint")
-                 for i in (1, 2, 3)]
-        return F.when(m != "", parts[0] * 60000 + parts[1] * 1000 + parts[2])
-
-    q = q.withColumns({"q1_ms": ms("q1"), "q2_ms": ms("q2"), "q3_ms": ms("q3")})
+    q = q.withColumns({"q1_ms": lap_time_ms("q1"), "q2_ms": lap_time_ms("q2"),
+                       "q3_ms": lap_time_ms("q3")})
     best = F.least("q1_ms", "q2_ms", "q3_ms")
     session = (F.when(F.col("q3_ms") == best, "q3").when(F.col("q2_ms") == best, "q2")
                .when(F.col("q1_ms") == best, "q1"))

@@ -63,3 +63,20 @@ def test_lap_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", QUALITY_CASES, ids=[c[0].__name__ for c in QUALITY_CASES])
 def test_quality_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql, job.__name__)
+
+
+def test_teammate_components_match_transitive_closure(spark, sf001):
+    from paddock.plans import graph as GR
+    assert_same(GR.run_teammate_network_components(spark, sf001), duck(sf001),
+                GR.TEAMMATE_NETWORK_COMPONENTS_SQL, "teammate_network_components")
+
+
+def test_components_on_a_built_graph(spark):
+    from paddock.plans.graph import connected_components
+    # Two chains and a singleton: 1-2-3-4, 10-11, 20.
+    pairs = [(1, 2), (2, 3), (3, 4), (10, 11)]
+    rows = [(a, b) for a, b in pairs] + [(b, a) for a, b in pairs] + \
+        [(v, v) for v in (1, 2, 3, 4, 10, 11, 20)]
+    edges = spark.createDataFrame(rows, "src bigint, dst bigint")
+    got = dict((r["v"], r["label"]) for r in connected_components(spark, edges).collect())
+    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10, 20: 20}
