@@ -20,6 +20,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Landing zones hold many small files: a small per-file open cost packs
+    # several files into one read task instead of one task per file, and a
+    # micro-batch's file list is checked by a bounded number of listing tasks.
+    # Neither changes anything for tables of large files.
+    "spark.sql.files.openCostInBytes": str(128 * 1024),
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -7,9 +7,10 @@ fit are rescued instead of widening the table.
 
 Rules:
 
-* JSON: Spark's JSON inference (whole numbers -> bigint, decimals -> double,
-  text -> string, objects -> struct). Fields keep their case and the order in
-  which the source writes them. A feed may ask for text everywhere instead.
+* JSON: every record is parsed into a variant and ``schema_of_variant_agg``
+  merges their shapes (whole numbers -> bigint, decimals -> double, text ->
+  string, objects -> struct, mixed kinds -> string). Fields keep their case and
+  the order in which the source writes them. A feed may ask for text everywhere.
 * CSV with header: every cell is read as text; a column is ``int`` when every
   non-empty cell is a whole number (``bigint`` past the int range), ``double``
   when every one is a number, ``date`` when every one is ``yyyy-mm-dd``, else
@@ -24,7 +25,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, LongType,
+                               StringType, StructField, StructType)
 
 from paddock.operators.tables import read_text, write_text
 from paddock.sources.feeds import CSV_HEADER, CSV_POSITIONAL, JSON_ARRAY, FeedSpec
@@ -56,14 +58,68 @@ def _source_order(records: DataFrame) -> dict[str, int]:
     return {r["key"]: r["pos"] for r in keys.groupBy("key").agg(F.max("pos").alias("pos")).collect()}
 
 
+def _variant_type(text: str, pos: int, as_text: bool) -> tuple[DataType, int]:
+    """Read one type of ``schema_of_variant_agg``'s output starting at ``pos``.
+
+    JSON integer literals are BIGINT, decimal literals DECIMAL or DOUBLE (both
+    become double), objects OBJECT<...> (structs), arrays ARRAY<...>; values of
+    mixed kinds are VARIANT and all-NULL fields VOID, both kept as text. With
+    ``as_text`` every scalar becomes text.
+    """
+    def word(i: int) -> tuple[str, int]:
+        j = i
+        while j < len(text) and (text[j].isalnum() or text[j] == "_"):
+            j += 1
+        return text[i:j], j
+
+    name, i = word(pos)
+    upper = name.upper()
+    if upper == "OBJECT":
+        i += 1  # '<'
+        fields = []
+        while text[i] != ">":
+            if text[i] == "`":
+                end = text.index("`", i + 1)
+                fname, i = text[i + 1:end], end + 1
+            else:
+                j = text.index(":", i)
+                fname, i = text[i:j].strip(), j
+            i = text.index(":", i) + 1
+            while text[i] == " ":
+                i += 1
+            ftype, i = _variant_type(text, i, as_text)
+            fields.append(StructField(fname, ftype, True))
+            while text[i] in ", ":
+                i += 1
+        return StructType(fields), i + 1
+    if upper == "ARRAY":
+        inner, i = _variant_type(text, i + 1, as_text)
+        return ArrayType(inner, True), i + 1
+    if upper == "DECIMAL" and i < len(text) and text[i] == "(":
+        i = text.index(")", i) + 1
+    if as_text:
+        return StringType(), i
+    scalar = {"BIGINT": LongType(), "INT": LongType(), "DECIMAL": DoubleType(),
+              "DOUBLE": DoubleType(), "FLOAT": DoubleType(), "BOOLEAN": BooleanType()}
+    return scalar.get(upper, StringType()), i
+
+
 def infer_json_schema(spark: SparkSession, path: str, multiline: bool,
                       infer_types: bool = True) -> StructType:
-    inferred = (spark.read.option("multiLine", "true" if multiline else "false")
-                .option("primitivesAsString", "false" if infer_types else "true")
-                .option("prefersDecimal", "false")
-                .json(path).schema)
+    """Schema of a JSON feed from all its records in one aggregation.
+
+    Records are read as text by the same reader as ingestion, parsed into
+    variants, and ``schema_of_variant_agg`` merges their shapes across the whole
+    feed in parallel. Top-level fields are then put in the source's order.
+    """
+    records = read_json_records(spark, path, multiline)
+    merged = (records.select(F.try_parse_json("record").alias("v"))
+              .agg(F.schema_of_variant_agg("v").alias("s")).collect()[0]["s"])
+    inferred = StructType([])
+    if merged and merged.upper().startswith("OBJECT"):
+        inferred, _ = _variant_type(merged, 0, not infer_types)
     fields = [f for f in inferred.fields if f.name != CORRUPT]
-    order = _source_order(read_json_records(spark, path, multiline))
+    order = _source_order(records)
     fields.sort(key=lambda f: (order.get(f.name, 1 << 30), f.name))
     return StructType([StructField(f.name, f.dataType, True) for f in fields])
 
