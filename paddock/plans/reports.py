@@ -518,3 +518,39 @@ SELECT season, count(*) AS pairs,
        CASE WHEN stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END AS pearson
 FROM pairs GROUP BY season HAVING count(*) >= 3
 """
+
+
+# -- export for outside readers -------------------------------------------------------
+
+def results_for_export(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Latest results with the season of their latest race (NULL for unknown races)."""
+    seasons = latest_races(races).select("raceId", F.col("year").alias("season"))
+    cols = FEEDS["results"].feed_columns
+    return latest_results(results).join(seasons, "raceId", "left_outer").select(*cols, "season")
+
+
+def export_results_by_season(results: DataFrame, races: DataFrame, wh) -> DataFrame:
+    """Write latest results as Parquet files laid out one folder per season.
+
+    The export is a new version of ``export.results_by_season`` in warehouse
+    ``wh``: readers switch to it as a whole once it is published, and results of
+    unknown races land in the NULL-season folder. Returns the rows read back.
+    """
+    wh.overwrite(results_for_export(results, races), "export", "results_by_season",
+                 partition_by=["season"])
+    return wh.read("export", "results_by_season")
+
+
+def run_export_results_by_season(spark, d, warehouse_root: str | None = None):
+    from paddock.operators.tables import Warehouse
+    from paddock.session import new_run_dir
+    wh = Warehouse(spark, warehouse_root or new_run_dir(spark, "export"))
+    return export_results_by_season(_t(spark, d, "results"), _t(spark, d, "races"), wh)
+
+
+EXPORT_RESULTS_BY_SEASON_SQL = _LATEST_SQL + r"""
+SELECT r.resultId, r.raceId, r.driverId, r.constructorId, r.number, r.grid, r.position,
+       r.positionText, r.positionOrder, r.points, r.laps, r.time, r.milliseconds, r.fastestLap,
+       r.rank, r.fastestLapTime, r.fastestLapSpeed, r.statusId, ra.year AS season
+FROM latest_results r LEFT JOIN latest_races ra ON r.raceId = ra.raceId
+"""

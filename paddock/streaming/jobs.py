@@ -110,17 +110,25 @@ RESULT_FIELDS = FEEDS["results"].feed_columns
 
 
 def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Emit a record the first time it is seen, with its earliest delivery in that batch."""
-    frames = list(batches)
-    if state.exists:
+    """Emit a record the first time it is seen, with its earliest delivery in that batch.
+
+    Only the running earliest copy is kept while the Arrow batches of one record
+    stream by, so a record repeated very many times needs no more memory than one.
+    """
+    best = None
+    for pdf in batches:
+        if state.exists or pdf.empty:
+            continue
+        first = pdf.sort_values([LANDED_AT, SOURCE_FILE], kind="mergesort").iloc[[0]]
+        if best is None or (first[LANDED_AT].iloc[0], first[SOURCE_FILE].iloc[0]) < \
+                (best[LANDED_AT].iloc[0], best[SOURCE_FILE].iloc[0]):
+            best = first
+    if state.exists or best is None:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values([LANDED_AT, SOURCE_FILE], kind="mergesort")
-    first = rows.iloc[[0]]
-    state.update((first[LANDED_AT].iloc[0],))
-    out = first[RESULT_FIELDS].copy()
-    out["first_landed_at"] = first[LANDED_AT].values
-    out[SOURCE_FILE] = first[SOURCE_FILE].values
+    state.update((best[LANDED_AT].iloc[0],))
+    out = best[RESULT_FIELDS].copy()
+    out["first_landed_at"] = best[LANDED_AT].values
+    out[SOURCE_FILE] = best[SOURCE_FILE].values
     yield out
 
 

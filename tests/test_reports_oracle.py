@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from paddock.plans import laps as L
@@ -25,6 +26,7 @@ CASES = [
     (R.run_season_calendar, R.SEASON_CALENDAR_SQL),
     (R.run_qualifying_best_time, R.QUALIFYING_BEST_TIME_SQL),
     (R.run_qualifying_finish_correlation, R.QUALIFYING_FINISH_CORRELATION_SQL),
+    (R.run_export_results_by_season, R.EXPORT_RESULTS_BY_SEASON_SQL),
 ]
 
 
@@ -80,3 +82,14 @@ def test_components_on_a_built_graph(spark):
     edges = spark.createDataFrame(rows, "src bigint, dst bigint")
     got = dict((r["v"], r["label"]) for r in connected_components(spark, edges).collect())
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10, 20: 20}
+
+
+def test_export_folders_hold_only_their_season(spark, sf001):
+    from paddock.operators.tables import data_files
+    out = R.run_export_results_by_season(spark, sf001)
+    paths = out.select(F.col("_metadata.file_path").alias("p"), "season").distinct().collect()
+    for row in paths:
+        folder = "season=__HIVE_DEFAULT_PARTITION__" if row["season"] is None \
+            else f"season={row['season']}"
+        assert f"/{folder}/" in row["p"]
+    assert data_files
