@@ -57,12 +57,13 @@ def upsert_latest(df: DataFrame, key: str, order_col: str,
               .agg(F.max(F.struct(F.col(order_col).alias("__order"),
                                   F.col("__hi").alias("__values"))).alias("__best"),
                    F.max(F.col("__conflict").cast("int")).alias("__conflicts")))
-    checked = latest.withColumn(
-        "__best",
+    # The check is a filter so that it stays in the plan whatever columns a
+    # reader keeps (a projection that nobody reads would be pruned away).
+    checked = latest.where(
         F.when(F.col("__conflicts") == 1,
                F.raise_error(F.concat(F.lit(f"ambiguous upsert: differing rows for one {key} "
                                             "in one delivery, key "),
                                       F.col(key).cast("string"))))
-        .otherwise(F.col("__best")))
+        .otherwise(F.lit(True)))
     out = checked.select(key, F.col("__best.__order").alias(order_col), "__best.__values.*")
     return out.select(*[c for c in df.columns if c in out.columns])

@@ -65,3 +65,10 @@ def test_upsert_latest_fails_on_conflicting_delivery(spark):
                                 "k bigint, v string, at timestamp")
     with pytest.raises(Exception, match="ambiguous upsert"):
         upsert_latest(bad, "k", "at").collect()
+
+
+def test_upsert_conflict_fails_even_when_only_counting(spark):
+    bad = spark.createDataFrame([(1, "a", T[0]), (1, "b", T[0])],
+                                "k bigint, v string, at timestamp")
+    with pytest.raises(Exception, match="ambiguous upsert"):
+        upsert_latest(bad, "k", "at").count()
