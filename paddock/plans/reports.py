@@ -554,3 +554,24 @@ SELECT r.resultId, r.raceId, r.driverId, r.constructorId, r.number, r.grid, r.po
        r.rank, r.fastestLapTime, r.fastestLapSpeed, r.statusId, ra.year AS season
 FROM latest_results r LEFT JOIN latest_races ra ON r.raceId = ra.raceId
 """
+
+
+def results_incremental_upsert(results: DataFrame, cutoff: str) -> DataFrame:
+    """The results table as of ``cutoff``, then every later delivery upserted into it.
+
+    The table before ``cutoff`` is the latest delivery of each resultId landed
+    before it; the later deliveries are reduced to their latest row per
+    resultId and merged with ``merge_upsert`` (matched rows replaced, new ones
+    inserted, the rest kept). The result equals replaying every delivery.
+    """
+    from paddock.operators.merge import merge_upsert
+    cols = FEEDS["results"].feed_columns + [LANDED_AT]
+    before = results.where(F.col(LANDED_AT) < F.lit(cutoff).cast("timestamp"))
+    after = results.where(F.col(LANDED_AT) >= F.lit(cutoff).cast("timestamp"))
+    target = latest_results(before).select(*cols)
+    source = latest_results(after).select(*cols)
+    return merge_upsert(target, source, ["resultId"])
+
+
+def run_results_incremental_upsert(spark, d):
+    return results_incremental_upsert(_t(spark, d, "results"), "2015-01-01 00:00:00")

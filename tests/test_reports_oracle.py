@@ -27,6 +27,7 @@ CASES = [
     (R.run_qualifying_best_time, R.QUALIFYING_BEST_TIME_SQL),
     (R.run_qualifying_finish_correlation, R.QUALIFYING_FINISH_CORRELATION_SQL),
     (R.run_export_results_by_season, R.EXPORT_RESULTS_BY_SEASON_SQL),
+    (R.run_results_incremental_upsert, R.RESULTS_UPSERT_LATEST_SQL),
 ]
 
 
