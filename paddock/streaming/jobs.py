@@ -17,12 +17,8 @@ Sinks:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from paddock.operators.latest import latest_per_key
@@ -107,48 +103,44 @@ def lap_counts_by_landing_day(spark: SparkSession, wh: Warehouse, landing_path:
 # -- de-duplicated result records ----------------------------------------------------
 
 RESULT_FIELDS = FEEDS["results"].feed_columns
-
-
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Emit a record the first time it is seen, with its earliest delivery in that batch.
-
-    Only the running earliest copy is kept while the Arrow batches of one record
-    stream by, so a record repeated very many times needs no more memory than one.
-    """
-    best = None
-    for pdf in batches:
-        if state.exists or pdf.empty:
-            continue
-        first = pdf.sort_values([LANDED_AT, SOURCE_FILE], kind="mergesort").iloc[[0]]
-        if best is None or (first[LANDED_AT].iloc[0], first[SOURCE_FILE].iloc[0]) < \
-                (best[LANDED_AT].iloc[0], best[SOURCE_FILE].iloc[0]):
-            best = first
-    if state.exists or best is None:
-        return
-    state.update((best[LANDED_AT].iloc[0],))
-    out = best[RESULT_FIELDS].copy()
-    out["first_landed_at"] = best[LANDED_AT].values
-    out[SOURCE_FILE] = best[SOURCE_FILE].values
-    yield out
-
-
 RECORDS = FEEDS["results"].raw_schema + ", first_landed_at timestamp, src_file string"
 
 
 def dedupe_results(spark: SparkSession, wh: Warehouse, landing_path: str) -> DataFrame:
     """Each distinct result record once, from its first delivery.
 
-    A record is all feed columns (NULL equal to NULL). The state store keeps one
-    entry per record seen, so a copy in a later file, or after a restart, is
-    dropped; among copies in one micro-batch the earliest landing (then the
-    smallest file name) is kept.
+    A record is all feed columns (NULL equal to NULL). A streaming aggregation
+    keyed by the record keeps, in the state store, its earliest copy
+    (``min`` of landing time, then file name) and the first and latest
+    micro-batch time it was seen (``current_timestamp()`` is fixed within a
+    micro-batch). Each micro-batch appends only the records first seen in it,
+    so every record is appended once, with the earliest of its copies; copies in
+    later files or after a restart only touch the state. Everything stays in the
+    JVM, with one state entry per distinct record.
     """
-    stream = feed_stream(spark, "results", landing_path)
-    records = stream.groupBy(*RESULT_FIELDS).applyInPandasWithState(
-        _first_delivery, StructType.fromDDL(RECORDS), StructType.fromDDL("first_landed_at timestamp"),
-        "append", GroupStateTimeout.NoTimeout)
-    path = run_append(wh, "result_records", records)
-    return spark.read.schema(StructType.fromDDL(RECORDS)).parquet(path)
+    stream = feed_stream(spark, "results", landing_path).withColumn(
+        "__batch_time", F.current_timestamp())
+    seen = (stream.groupBy(*RESULT_FIELDS)
+            .agg(F.min(F.struct(LANDED_AT, SOURCE_FILE)).alias("__first"),
+                 F.min("__batch_time").alias("__seen_first"),
+                 F.max("__batch_time").alias("__seen_last")))
+    out_path = wh.table_dir(STREAMS, "result_records")
+    cols = [F.col(c) for c in RESULT_FIELDS]
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = (batch.where(F.col("__seen_first") == F.col("__seen_last"))
+               .select(*cols, F.col("__first").getField(LANDED_AT).alias("first_landed_at"),
+                       F.col("__first").getField(SOURCE_FILE).alias("src_file")))
+        new.write.mode("overwrite").parquet(f"{out_path}/{BATCH}={batch_id}")
+
+    q = (seen.writeStream.outputMode("update").queryName("result_records")
+         .option("checkpointLocation", wh.checkpoint_dir(STREAMS, "result_records", "state"))
+         .foreachBatch(append_new).trigger(availableNow=True).start())
+    _await(q)
+    schema = StructType.fromDDL(RECORDS)
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_path).select(*[f.name for f in schema.fields])
 
 
 TOTALS = "driverId bigint, results bigint, points double"
@@ -162,7 +154,9 @@ def running_driver_points(spark: SparkSession, wh: Warehouse, landing_path: str)
     each micro-batch.
     """
     dedupe_results(spark, wh, landing_path)
-    records = (spark.readStream.schema(StructType.fromDDL(RECORDS)).option("maxFilesPerTrigger", DEFAULT_MAX_FILES)
+    records = (spark.readStream.schema(StructType.fromDDL(RECORDS))
+               .option("maxFilesPerTrigger", DEFAULT_MAX_FILES)
+               .option("recursiveFileLookup", "true")
                .parquet(wh.table_dir(STREAMS, "result_records")))
     totals = (records.where(F.col("driverId").isNotNull()).groupBy("driverId")
               .agg(F.count("*").alias("results"),
