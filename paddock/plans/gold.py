@@ -151,3 +151,26 @@ def results_as_of_driver_version(results: DataFrame, races: DataFrame,
     out = j.join(v, cond, "left_outer")
     return out.select("result_id", "race_id", "driver_id", "race_timestamp", "version_start",
                       "driver_name", "driver_nationality", "driver_number", "points")
+
+
+def races_as_of_circuit_version(races: DataFrame, circuit_history: DataFrame) -> DataFrame:
+    """Each clean race with the circuit version valid at its start time.
+
+    Same half-open period rule as the driver join; a race whose circuit had no
+    version yet keeps NULL circuit columns.
+    """
+    ra = races.select(F.col("race_id").cast("bigint").alias("race_id"), "race_year",
+                      F.col("circuit_id").cast("bigint").alias("circuit_id"),
+                      F.col("name").alias("race_name"), "race_timestamp")
+    v = circuit_history.select(F.col("circuit_id").alias("v_circuit_id"),
+                               F.col("start_date").alias("version_start"),
+                               F.col("end_date").alias("v_end"),
+                               F.col("name").alias("circuit_name"), "location", "country",
+                               "latitude", "longitude", "altitude")
+    cond = ((F.col("circuit_id") == F.col("v_circuit_id"))
+            & (F.col("version_start") <= F.col("race_timestamp"))
+            & (F.col("v_end").isNull() | (F.col("v_end") > F.col("race_timestamp"))))
+    return (ra.join(v, cond, "left_outer")
+            .select("race_id", "race_year", "circuit_id", "race_name", "race_timestamp",
+                    "version_start", "circuit_name", "location", "country", "latitude",
+                    "longitude", "altitude"))

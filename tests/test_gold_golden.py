@@ -101,3 +101,22 @@ def test_circuit_insights(spark):
     results, races, pits, laps, _ = _silver(spark)
     got = [tuple(r) for r in G.circuit_insights(pits, laps, results, races).collect()]
     assert got == [(10, 4, 93000.0, 2.0)]
+
+
+def test_as_of_joins_pick_the_version_valid_at_the_start(spark):
+    """Brute force: for every race, scan all versions in Python and compare."""
+    races = _races(spark).where("race_timestamp IS NOT NULL").drop("date", "time")
+    t = dt.datetime
+    versions = [(10, "Old", t(2019, 1, 1), t(2020, 7, 10)), (10, "New", t(2020, 7, 10), None),
+                (20, "Late", t(2021, 1, 1), None)]
+    hist = spark.createDataFrame(
+        [(c, "ref", n, "loc", "X", 1.0, 2.0, 3.0, NOW, e is None, s, e) for c, n, s, e in versions],
+        S.CIRCUIT_SCD2)
+    got = {r["race_id"]: r["circuit_name"]
+           for r in G.races_as_of_circuit_version(races, hist).collect()}
+    want = {}
+    for r in races.collect():
+        names = [n for c, n, s, e in versions if c == r["circuit_id"]
+                 and s <= r["race_timestamp"] and (e is None or e > r["race_timestamp"])]
+        want[r["race_id"]] = names[0] if names else None
+    assert got == want == {1: "Old", 2: None, 3: "New"}
