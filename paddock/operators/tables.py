@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,16 +109,6 @@ def target_file_count(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -
     return max(1, math.ceil(total_bytes / target_bytes))
 
 
-@dataclass(frozen=True)
-class TableRef:
-    layer: str
-    name: str
-
-    @property
-    def qualified(self) -> str:
-        return f"{self.layer}.{self.name}"
-
-
 class Warehouse:
     """Named, versioned Parquet tables under one root folder."""
 
