@@ -58,11 +58,16 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
 
     Matched target rows take the source row's values, unmatched source rows are
     inserted and other target rows are kept. NULL keys never match. Several
-    source rows for one matched key make the update ambiguous and fail the job.
+    source rows for one matched key make the update ambiguous: that is checked
+    first, by a grouped (map-side combined) count of source keys semi-joined to
+    the target, which returns at most one row, and the merge raises.
     """
     cols = target.columns
-    src = source.select(*cols).withColumn(
-        "__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    src = source.select(*cols)
+    repeated = (src.where(_keys_present(keys)).groupBy(*keys).agg(F.count("*").alias("__n"))
+                .where(F.col("__n") > 1).select(*keys))
+    if target.select(*keys).join(repeated, keys, "left_semi").take(1):
+        raise ValueError("ambiguous merge: several source rows match one target row")
     t = target.withColumn("__t", F.lit(True)).alias("t")
     s = src.withColumn("__s", F.lit(True)).alias("s")
     cond = None
@@ -70,14 +75,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
         cond = c if cond is None else cond & c
     joined = t.join(s, cond, "full_outer")
-    matched = F.col("t.__t").isNotNull() & F.col("s.__s").isNotNull()
-    checked = joined.withColumn(
-        "__ok", F.when(matched & (F.col("s.__n") > 1),
-                       F.raise_error(F.lit("ambiguous merge: several source rows match one target row")))
-        .otherwise(F.lit(True)))
     out = [F.when(F.col("s.__s").isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
            for c in cols]
-    return checked.where(F.col("__ok")).select(*out)
+    return joined.select(*out)
 
 
 def scd2_expire_or_insert(target: DataFrame, source: DataFrame, keys: list[str],

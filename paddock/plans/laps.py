@@ -61,15 +61,15 @@ def circuit_lap_record(lap_times: DataFrame, races: DataFrame) -> DataFrame:
                        "b.milliseconds")
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[str], k: int, spread_by: str,
-                    buckets: int = 64) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: str, order: list[str], k: int,
+                    spread_by: list[str], buckets: int = 64) -> DataFrame:
     """First ``k`` rows of each ``group`` by ``order``, ranked 1..k in ``place``.
 
     A group that holds a large share of the rows is first cut per
     (group, hash bucket of ``spread_by``) in parallel, so the final ranking of
     one group sees at most ``k * buckets`` rows.
     """
-    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
     w1 = Window.partitionBy(group, "__b").orderBy(*order)
     cut = (df.withColumn("__b", bucket).withColumn("__r", F.row_number().over(w1))
            .where(F.col("__r") <= k).drop("__b", "__r"))
@@ -81,16 +81,16 @@ def top_fastest_laps_per_circuit(lap_times: DataFrame, races: DataFrame, k: int
     """The ``k`` fastest laps of each circuit, ranked by time then race, driver, lap.
 
     A circuit's top ``k`` can only hold laps in the top ``k`` of their own race,
-    so each race is cut to ``k`` candidates before the join; a busy circuit is
-    then ranked in hash buckets of races before the final ranking.
+    so each race is cut to ``k`` candidates before the join (in hash buckets of
+    laps, in case one race is very large); a busy circuit is then ranked in hash
+    buckets of races before the final ranking.
     """
     laps = clean_laps(lap_times)
-    order = [F.col("milliseconds"), F.col("driverId"), F.col("lap")]
-    cand = (laps.withColumn("__r", F.row_number().over(Window.partitionBy("raceId").orderBy(*order)))
-            .where(F.col("__r") <= k).drop("__r"))
+    cand = top_k_per_group(laps, "raceId", ["milliseconds", "driverId", "lap"], k,
+                           spread_by=["driverId", "lap"]).drop("place")
     j = cand.join(race_circuits(races), "raceId", "inner")
     top = top_k_per_group(j, "circuitId", ["milliseconds", "raceId", "driverId", "lap"], k,
-                          spread_by="raceId")
+                          spread_by=["raceId"])
     return top.select("circuitId", F.col("place").cast("int"), "raceId", "driverId", "lap",
                       "milliseconds")
 
