@@ -35,6 +35,9 @@ def digits_as_bigint(col: str) -> Column:
 
 
 def uniform_hash(cols: list[str], seed: int) -> Column:
-    """A repeatable value in [0, 1) per row, independent of partitioning and retries."""
+    """A repeatable value in [0, 1) per row, independent of partitioning and retries.
+
+    The top 53 bits of a 64-bit hash of the key and the seed, scaled to [0, 1).
+    """
     h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+    return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
