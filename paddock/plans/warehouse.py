@@ -9,6 +9,8 @@ rows unchanged.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -29,14 +31,26 @@ def refresh_silver(wh: Warehouse, bronze: Warehouse | None = None) -> dict[str,
     ``bronze`` is the warehouse holding the bronze tables, by default ``wh``.
     """
     src = bronze or wh
-    counts = {}
-    for name, (feed, _, _) in S.SNAPSHOTS.items():
-        counts[name] = S.write_snapshot(wh, name, read_bronze(src, feed)).count()
-    for name, dim in S.DIMENSIONS.items():
-        hist = S.dimension_history(dim, read_bronze(src, dim.feed, lineage=True))
-        wh.overwrite(hist, S.SILVER, name)
-        counts[name] = wh.read(S.SILVER, name).count()
-    return counts
+
+    def snapshot(name: str) -> int:
+        feed = S.SNAPSHOTS[name][0]
+        return S.write_snapshot(wh, name, read_bronze(src, feed)).count()
+
+    def history(name: str) -> int:
+        dim = S.DIMENSIONS[name]
+        wh.overwrite(S.dimension_history(dim, read_bronze(src, dim.feed, lineage=True)),
+                     S.SILVER, name)
+        return wh.read(S.SILVER, name).count()
+
+    # The eight tables are independent: their jobs are submitted side by side.
+    tasks = [(n, snapshot) for n in S.SNAPSHOTS] + [(n, history) for n in S.DIMENSIONS]
+    return _run_side_by_side(tasks)
+
+
+def _run_side_by_side(tasks) -> dict[str, int]:
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn, name) for name, fn in tasks}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def build_gold(wh: Warehouse) -> dict[str, DataFrame]:
@@ -56,17 +70,22 @@ def build_gold(wh: Warehouse) -> dict[str, DataFrame]:
 
 def refresh_gold(wh: Warehouse, maintain: bool = True) -> dict[str, int]:
     """Rebuild the consolidated table and gold tables, then compact and cluster gold."""
-    counts = {}
-    for name, df in build_gold(wh).items():
+    frames = build_gold(wh)
+
+    def write(name: str) -> int:
         layer = S.SILVER if name == "consolidated_race_data" else G.GOLD
-        wh.overwrite(df, layer, name)
-        counts[name] = wh.read(layer, name).count()
+        wh.overwrite(frames[name], layer, name)
+        return wh.read(layer, name).count()
+
+    counts = _run_side_by_side([(n, write) for n in frames])
     if maintain:
-        for name, key in G.GOLD_TABLES.items():
+        def maintain_table(name: str) -> int:
             compacted = compact_table(wh, G.GOLD, name)
-            clustered = cluster_table(wh, G.GOLD, name, key)
+            clustered = cluster_table(wh, G.GOLD, name, G.GOLD_TABLES[name])
             if not (compacted.rows == clustered.rows == counts[name]):
                 raise RuntimeError(f"maintenance changed the row count of {name}")
+            return clustered.rows
+        _run_side_by_side([(n, maintain_table) for n in G.GOLD_TABLES])
     return counts
 
 
