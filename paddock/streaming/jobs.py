@@ -5,14 +5,16 @@ bounded number per micro-batch), keeps its state in the checkpoint, and runs
 with an available-now trigger, so it can be stopped and resumed without losing
 or double-counting a file.
 
-Sinks:
-
-* append-only results go to a Parquet stream sink (exactly once through the
-  sink's own log);
-* results that change (running totals, per-window counts) are written by
-  ``foreachBatch`` into a folder per micro-batch, ``batch_id=<n>``, replaced
-  whole when a batch is replayed after a failure; readers take the newest row
-  per key (``read_upserts``).
+Sinks are written by ``foreachBatch`` into one folder per micro-batch,
+``batch_id=<n>``, replaced whole when a batch is replayed after a failure, so
+each batch lands exactly once:
+
+* results that change (running totals, per-window counts, first arrivals) hold
+  the rows a batch updated; readers take the newest row per key
+  (``read_upserts``);
+* de-duplicated records are append-only: each batch holds only the records first
+  seen in it;
+* routed lap rows go to a main and a quarantine folder, each row to one of them.
 """
 
 from __future__ import annotations
@@ -71,15 +73,6 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str], ddl: str) -> D
     return latest_per_key(df, keys, BATCH).select(*[f.name for f in schema.fields])
 
 
-def run_append(wh: Warehouse, name: str, stream: DataFrame) -> str:
-    path = wh.table_dir(STREAMS, name)
-    q = (stream.writeStream.outputMode("append").format("parquet").queryName(name)
-         .option("checkpointLocation", wh.checkpoint_dir(STREAMS, name, "sink"))
-         .option("path", path).trigger(availableNow=True).start())
-    _await(q)
-    return path
-
-
 # -- lap rows per landing day ---------------------------------------------------------
 
 LAP_COUNTS = "window_start timestamp, window_end timestamp, rows bigint, races bigint"
