@@ -94,7 +94,7 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType, header: bo
     text_schema = string_schema(schema).add(StructField(CORRUPT, StringType(), True))
     reader = _reader(spark, streaming, max_files).format("csv").schema(text_schema)
     reader = reader.options(**CSV_OPTIONS).option("header", "true" if header else "false")
-    # Headed feeds are small reference files whose text may span lines when
+    # Headed feeds are small dimension files whose text may span lines when
     # quoted; positional feeds stay splittable.
     reader = reader.option("multiLine", "true" if header else "false")
     raw = reader.load(path).select("*", *_lineage())
