@@ -257,7 +257,7 @@ def run_stratified_lap_sample(spark, d):
     return stratified_lap_sample(_t(spark, d, "lap_times"), _t(spark, d, "races"))
 
 
-# -- the same results stated in SQL (DuckDB, over the feed tables registered as views) ---------------
+# -- the same results stated in SQL (DuckDB, feed tables registered as views) --
 # Independent statements of what each job returns; tests compare them with Spark.
 
 _LAPS_CTES = r"""

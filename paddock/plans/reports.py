@@ -327,7 +327,7 @@ def run_qualifying_finish_correlation(spark, d):
                                          _t(spark, d, "races"))
 
 
-# -- the same results stated in SQL (DuckDB, over the feed tables registered as views) ---------------
+# -- the same results stated in SQL (DuckDB, feed tables registered as views) --
 # Independent statements of what each report returns; tests compare them with the
 # Spark jobs.
 
