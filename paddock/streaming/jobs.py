@@ -81,10 +81,12 @@ LAP_COUNTS = "window_start timestamp, window_end timestamp, rows bigint, races b
 def lap_counts_by_landing_day(spark: SparkSession, wh: Warehouse, landing_path: str) -> DataFrame:
     """Lap rows and distinct races landing per UTC day (tumbling windows on landed_at).
 
-    The aggregation keeps one state row per day; each micro-batch writes the
-    days it changed. Files land in time order, so no row is late.
+    The aggregation keeps one state row per open day; each micro-batch writes
+    the days it changed. Files land in time order, so landing times never go
+    back and no row is late; the watermark (one day behind the newest landing)
+    only lets the state of closed days be dropped.
     """
-    laps = feed_stream(spark, "lap_times", landing_path)
+    laps = feed_stream(spark, "lap_times", landing_path).withWatermark(LANDED_AT, "1 day")
     counts = (laps.groupBy(F.window(LANDED_AT, "1 day").alias("w"))
               .agg(F.count("*").alias("rows"), F.collect_set("raceId").alias("ids")))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
