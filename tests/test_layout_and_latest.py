@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_per_key, upsert_latest
 from paddock.operators.layout import cluster_table, compact_table, max_files_per_key
@@ -72,3 +73,17 @@ def test_upsert_conflict_fails_even_when_only_counting(spark):
                                 "k bigint, v string, at timestamp")
     with pytest.raises(Exception, match="ambiguous upsert"):
         upsert_latest(bad, "k", "at").count()
+
+
+def test_coverage_check_equals_brute_force(spark, workdir):
+    """Overlapping file ranges: the check agrees with counting per key value."""
+    wh = Warehouse(spark, workdir)
+    df = spark.range(0, 400).selectExpr("(id * 7) % 53 AS k", "id AS v")
+    wh.overwrite(df, "gold", "t", num_files=6)
+    table = wh.read("gold", "t")
+    ranges = [(r["lo"], r["hi"]) for r in
+              table.groupBy("_metadata.file_path").agg(F.min("k").alias("lo"),
+                                                       F.max("k").alias("hi")).collect()]
+    keys = {r["k"] for r in table.select("k").distinct().collect()}
+    brute = max(sum(lo <= k <= hi for lo, hi in ranges) for k in keys)
+    assert max_files_per_key(table, "k", len(ranges)) == brute > 1
