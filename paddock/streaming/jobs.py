@@ -195,11 +195,14 @@ def route_late_laps(spark: SparkSession, wh: Warehouse, landing_path: str, races
     """Send lap rows landing over ``max_days`` after their race (or for an unknown
     race date) to a quarantine folder and all others to the main folder.
 
-    ``races`` is a static table; each micro-batch joins its rows to the race
-    dates and writes both outputs under its batch id, so a replayed batch
-    replaces its own files and every row lands in exactly one output.
+    ``races`` is a static table. Its race dates (one row per race) are written
+    once as a small table before the stream starts, so micro-batches join to
+    that table instead of aggregating the races again. Each micro-batch writes
+    both outputs under its batch id, so a replayed batch replaces its own files
+    and every row lands in exactly one output.
     """
-    dates = race_dates(races)
+    wh.overwrite(race_dates(races), STREAMS, "race_dates")
+    dates = wh.read(STREAMS, "race_dates")
     laps = feed_stream(spark, "lap_times", landing_path)
     scored = laps.join(dates, "raceId", "left_outer").withColumn(
         "lateness_days", lateness_days().cast("int"))
