@@ -87,3 +87,19 @@ def test_coverage_check_equals_brute_force(spark, workdir):
     keys = {r["k"] for r in table.select("k").distinct().collect()}
     brute = max(sum(lo <= k <= hi for lo, hi in ranges) for k in keys)
     assert max_files_per_key(table, "k", len(ranges)) == brute > 1
+
+
+def test_quarantine_splits_every_row_once(spark, sf001, workdir):
+    from paddock.plans.profile import quarantine_results, result_rule_checks
+    from paddock.sources.tables import read_feed_table
+    results = read_feed_table(spark, sf001, "results")
+    races = read_feed_table(spark, sf001, "races")
+    drivers = read_feed_table(spark, sf001, "drivers")
+    wh = Warehouse(spark, workdir)
+    bad = quarantine_results(wh, results, races, drivers)
+    valid = wh.read("valid", "results")
+    flagged = result_rule_checks(results, races, drivers).where(F.size("broken") > 0).count()
+    assert valid.count() + flagged == results.count()
+    assert bad.count() == result_rule_checks(results, races, drivers) \
+        .select(F.explode("broken")).count()
+    assert valid.columns == results.columns
