@@ -94,3 +94,10 @@ def test_export_folders_hold_only_their_season(spark, sf001):
             else f"season={row['season']}"
         assert f"/{folder}/" in row["p"]
     assert data_files
+
+
+def test_export_twice_replaces_the_folder(spark, sf001, workdir):
+    first = R.run_export_results_by_season(spark, sf001, warehouse_root=workdir).count()
+    second = R.run_export_results_by_season(spark, sf001, warehouse_root=workdir)
+    assert second.count() == first
+    assert second.select("resultId").distinct().count() == first
