@@ -229,16 +229,8 @@ def exact_links(docs: DataFrame, texts: DataFrame, clusters: DataFrame) -> DataF
             .mapInPandas(_compare_sets, "src binary, dst binary, links long"))
 
 
-def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Class and links of every document.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: ``doc_id``, ``class_id`` (the smallest doc_id among all documents that it
-    is linked to, directly or through others), ``n_links`` (other documents with a
-    similarity of at least 0.8, equal texts included) and ``n_copies`` (rows with an
-    equal text, itself included). A null text, or one without words, is linked to
-    nothing and is its own class. Ids may repeat or be null; texts decide.
-    """
+def text_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row per distinct text with words: its key, smallest doc_id, class and links."""
     shared_dir(spark)
     texts = distinct_texts(docs).checkpoint()
     clusters = _components(spark, candidate_edges(texts))
@@ -250,15 +242,43 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .join(counts, "key", "left") \
         .withColumn("label", F.coalesce("label", "key"))
     classes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    nodes = labelled.join(classes, "label").select(
-        "key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.col("copies").alias("n_copies"))
-    rows = docs.select("doc_id", _text_key("text").alias("key"))
-    return rows.join(nodes, "key", "left").select(
-        "doc_id", F.coalesce("class_id", F.col("doc_id").cast("long")).alias("class_id"),
+    return labelled.join(classes, "label").select(
+        "key", "doc_id", "label", "class_id", F.col("copies").alias("n_copies"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+
+
+def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Class and links of every document.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns one row per
+    input row: ``doc_id``, ``class_id`` (the smallest doc_id among all documents that it
+    is linked to, directly or through others), ``n_links`` (other documents with a
+    similarity of at least 0.8, equal texts included) and ``n_copies`` (rows with an
+    equal text, itself included). A null text, or one without words, is linked to
+    nothing and is its own class. Ids may repeat or be null; texts decide.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key("text").alias("key"))
+    return rows.join(text_classes(spark, docs).drop("doc_id"), "key", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
 
+def keep_one_per_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One document of every class, that with the smallest doc_id, with all its columns.
+
+    Texts that are null or without words belong to no class and all stay.
+    """
+    classes = text_classes(spark, docs).select(
+        F.col("key").alias("_key"), F.col("label").alias("_label"), F.col("doc_id").alias("_doc_id"),
+        F.col("doc_id").eqNullSafe(F.col("class_id")).alias("_first"))
+    joined = docs.join(classes, _text_key("text") == F.col("_key"), "left")
+    firsts = joined.where(F.col("_key").isNull() | F.col("_first") & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+    # Rows may repeat in full or share an id, so the class has the last word.
+    alone = F.monotonically_increasing_id().cast("string").cast("binary")
+    return firsts.withColumn("_label", F.coalesce("_label", alone)).dropDuplicates(["_label"]) \
+        .select(*[docs[name] for name in docs.columns])
+
+
 def run_near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Classes of near-duplicate texts over the whole ``documents`` table."""
     return near_duplicate_classes(spark, spark.read.parquet(f"{tables}/documents.parquet"))
