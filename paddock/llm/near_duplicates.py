@@ -115,21 +115,27 @@ def _stars(linked: np.ndarray) -> np.ndarray:
 
 
 def _compare_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Edges that connect the texts of each bucket that look alike by their tokens."""
-    width = KEY_BYTES + 4 * TOKENS
+    """Edges that connect the texts of each bucket that look alike by their tokens.
+
+    Two different blocks only add edges between groups that each block has by itself.
+    """
+    width = KEY_BYTES + 4 * TOKENS + 1
     needed = (THRESHOLD - CANDIDATE_MARGIN) * TOKENS
     for batch in batches:
         src, dst = [], []
         for blob in batch["texts"]:
             raw = np.frombuffer(blob, np.uint8).reshape(-1, width)
-            tokens = np.ascontiguousarray(raw[:, KEY_BYTES:]).view("<u4")
+            tokens = np.ascontiguousarray(raw[:, KEY_BYTES:-1]).view("<u4")
+            side = raw[:, -1]
             alike = np.empty((len(raw), len(raw)), bool)
             for i, row in enumerate(tokens):
                 alike[i] = np.count_nonzero(tokens == row, axis=1) >= needed
-            for i, hub in enumerate(_stars(alike)):
-                if i != hub:
+            hubs = _stars(alike)
+            known = np.arange(len(raw)) if (side == side[0]).all() else _stars(alike & (side[:, None] == side))
+            for i in np.unique(known):
+                if i != hubs[i]:
                     src.append(raw[i, :KEY_BYTES].tobytes())
-                    dst.append(raw[hub, :KEY_BYTES].tobytes())
+                    dst.append(raw[hubs[i], :KEY_BYTES].tobytes())
         yield pd.DataFrame({"src": src, "dst": dst})
 
 
@@ -146,6 +152,7 @@ def candidate_edges(texts: DataFrame) -> DataFrame:
     """Edges between texts that look alike, found by recursive splitting."""
     tokens = texts.select("key", "tokens")
     members = texts.select(F.explode("paths").alias("path"), "key")
+    side = F.when(F.col("own") == F.col("high"), F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
     found = None
     for level in range(1, LEVELS + 1):
         sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
@@ -156,7 +163,7 @@ def candidate_edges(texts: DataFrame) -> DataFrame:
         blocks = F.when(F.col("size") <= BUCKET_TEXTS, 1).otherwise(blocks)
         edges = (_block_pairs(small.withColumn("blocks", blocks), "blocks")
                  .groupBy("path", "low", "high")
-                 .agg(F.listagg(F.concat("key", "tokens")).alias("texts"))
+                 .agg(F.listagg(F.concat("key", "tokens", side)).alias("texts"))
                  .select("texts").mapInPandas(_compare_tokens, "src binary, dst binary"))
         found = edges if found is None else found.unionByName(edges)
         if last:
