@@ -36,12 +36,14 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_STATES = 200_000
 MAX_PAIRS = 500_000
-MAX_WORDS = 200_000
+MAX_WORDS = 250_000
 MAX_WORD_LENGTH = 64  # longer ones are not worth remembering
+PUNCTUATION = ".,;:!?"
 DECODE_BLOCK = 65_536  # tokens
 ENCODE_BLOCK = 65_536  # bytes of one piece after which final tokens are written out
 ROWS_PER_BATCH = 256
 
+BEGUN = -1
 Begun = tuple[int, bytes]  # last token before it, its bytes so far
 
 
@@ -74,10 +76,10 @@ class Transducer:
         self._reset()
 
     def _reset(self) -> None:
-        start = ((-1, b""),)
-        self.numbers: dict[tuple[Begun, ...], int] = {start: 0}
-        self.states = [start]
-        self.steps: dict[int, tuple[int, int]] = {}  # state and byte to next state and token
+        # A state maps each byte seen in it to the next state and the token that ends
+        # there; under BEGUN it has the tokens that may have begun.
+        self.start: dict = {BEGUN: ((-1, b""),)}
+        self.states: dict[tuple[Begun, ...], dict] = {}
 
     def _neighbours(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens side by side."""
@@ -91,12 +93,12 @@ class Transducer:
                 merge(self.tokens[left] + self.tokens[right], self.ranks) == [left, right]
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[int, int]:
+    def _step(self, state: dict, byte: int) -> tuple[dict, int]:
         """Next state, and the token that ends with this byte."""
         following: list[Begun] = []
         ended = -1
         last = bytes((byte,))
-        for before, begun in self.states[state]:
+        for before, begun in state[BEGUN]:
             begun += last
             if ended < 0:
                 token = self.ranks.get(begun)
@@ -105,16 +107,14 @@ class Transducer:
             if begun in self.prefixes:
                 following.append((before, begun))
         key = (*following, (ended, b""))
-        number = self.numbers.get(key)
-        if number is None:
-            number = self.numbers[key] = len(self.states)
-            self.states.append(key)
-        self.steps[state << 8 | byte] = number, ended
-        return number, ended
-
-    def _final(self, state: int, ended: list[int]) -> int:
+        state[byte] = known = self.states.setdefault(key, {BEGUN: key}), ended
+        return known
+
+    def _final(self, state: dict, ended: list[int]) -> int:
         """Where the paths of all tokens still begun part; what is before it is final."""
-        starts = {len(ended) - len(begun) for _, begun in self.states[state]}
+        if len(ended) < ENCODE_BLOCK:
+            return len(ended)  # the input ends here, and so do all tokens
+        starts = {len(ended) - len(begun) for _, begun in state[BEGUN]}
         while len(starts) > 1:
             furthest = max(starts)
             starts.remove(furthest)
@@ -133,18 +133,21 @@ class Transducer:
         """Tokens of one piece."""
         if len(self.states) > MAX_STATES:
             self._reset()
-        steps = self.steps
         out: list[int] = []
         ended: list[int] = []  # token that ends at each byte not yet written out
-        state = 0
-        for byte in data:
-            state, token = steps.get(state << 8 | byte) or self._step(state, byte)
-            ended.append(token)
-            if len(ended) >= ENCODE_BLOCK:
-                final = self._final(state, ended)
-                out += self._path(ended, final)
-                del ended[:final]
-        return out + self._path(ended, len(ended))
+        end = ended.append
+        state = self.start
+        for start in range(0, len(data), ENCODE_BLOCK):
+            for byte in data[start:start + ENCODE_BLOCK]:
+                known = state.get(byte)
+                if known is None:
+                    known = self._step(state, byte)
+                state, token = known
+                end(token)
+            final = self._final(state, ended)
+            out += self._path(ended, final)
+            del ended[:final]
+        return out + self._path(ended, len(ended)) if ended else out
 
 
 class Words(dict):
@@ -158,10 +161,13 @@ class Words(dict):
         super().__init__()
         self.encode = encode
         self.older: dict[str, bytes] = {}  # what was known when it was last full
+        self.marks = {mark: encode(mark) for mark in PUNCTUATION}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise SpaceRun
+        if word[-1] in PUNCTUATION and word[-2:-1].isalpha():  # always a piece of its own
+            return self[word[:-1]] + self.marks[word[-1]]
         tokens = self.older.get(word) or self.encode(" " + word)
         if len(word) <= MAX_WORD_LENGTH:
             if len(self) >= MAX_WORDS:
@@ -180,11 +186,13 @@ class Tokenizer:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
-        self.words = Words(self._encode_pieces)
         self.split = regex.compile(pattern).findall
+        self.words = Words(self._encode_pieces)
 
     def _encode_pieces(self, text: str) -> bytes:
         encode = self.transducer.encode
+        if text[1:].isalpha() and text[0] == " ":  # one piece, as most words are
+            return array("i", encode(text.encode())).tobytes()
         return array("i", chain.from_iterable(encode(piece.encode()) for piece in self.split(text))).tobytes()
 
     def encode(self, text: str) -> np.ndarray:

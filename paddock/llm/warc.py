@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.tables import stored
 from paddock.session import new_run_dir, shared_dir
 
 MAGIC = "WARC/1.0\r\n"
@@ -43,6 +44,7 @@ def plan_records(pages: DataFrame) -> DataFrame:
               .groupBy(F.sha1(F.col("payload").cast("binary")).alias("digest"))
               .agg(F.max("page_id").cast("string").alias("stored_id"), F.count("*").alias("pages"))
               .where("pages > 1").drop("pages"))
+    shared = stored(shared, "shared-payloads")  # if there are few, the pages need not move
     revisits = F.col("stored_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored_id"))
     return records.join(shared, "digest", "left").withColumn(
         "type", F.when(revisits, "revisit").otherwise("response"))
@@ -101,8 +103,9 @@ class Archives:
             F.substring_index("value", RECORD_END, 1).alias("head"))
         splits = self._located("length").groupBy("file", "block").agg(F.sum(F.col("length") + len(MAGIC)).alias("size"))
         before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        self.splits = splits.select("file", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")) \
-            .checkpoint()
+        self.splits = stored(splits.select(
+            "file", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"),
+            F.dense_rank().over(Window.orderBy("file")).alias("file_id")), "archive-splits")
 
     def _located(self, *columns: str) -> DataFrame:
         kept = ["file", "block", "length", *[c for c in columns if c != "length"]]
@@ -112,9 +115,9 @@ class Archives:
             _offsets, f"file string, block long, start long, length long{extra}")
 
     def pieces(self, column: str) -> DataFrame:
-        """(file, offset, column) of every place that looks like a record."""
+        """(file, offset, column) of every place that looks like a record; files are numbered."""
         return (self._located(column).join(self.splits, ["file", "block"])
-                .select("file", (F.col("before") + F.col("start")).alias("offset"), column).where("offset >= 0"))
+                .select(F.col("file_id").alias("file"), (F.col("before") + F.col("start")).alias("offset"), column).where("offset >= 0"))
 
 
 def follow_chain(links: DataFrame) -> DataFrame:
@@ -147,12 +150,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.col("offset") + len(MAGIC) + F.octet_length("head") + len(RECORD_END) + length
         + len(RECORD_END)).cast("long").alias("next")).checkpoint()
     records = follow_chain(candidates).select("file", "offset", F.col("offset").alias("record"))
-    # A place off the chain belongs to the payload of the record before it.
-    owner = F.last("record", ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
-    owned = candidates.select("file", "offset").join(records, ["file", "offset"], "left") \
-        .select("file", "offset", owner.alias("record"))
-    whole = (archives.pieces("value").join(owned, ["file", "offset"]).groupBy("file", "record")
-             .agg(F.expr(f"listagg(value, X'{MAGIC.encode().hex()}') WITHIN GROUP (ORDER BY offset)").alias("content")))
+    # A place off the chain belongs to the payload of the record before it. Only records
+    # cut up that way are put together again; all others are whole where they were read.
+    by_file = Window.partitionBy("file").orderBy("offset")
+    owned = (candidates.select("file", "offset").join(records, ["file", "offset"], "left")
+             .withColumn("owner", F.last("record", ignorenulls=True).over(by_file))
+             .withColumn("following", F.lead("offset").over(by_file))
+             .withColumn("following_record", F.lead("record").over(by_file)))
+    is_cut = F.col("record").isNull() | F.col("following").isNotNull() & F.col("following_record").isNull()
+    cut = stored(owned.where(is_cut).select("file", "offset", "owner", F.lit(True).alias("cut")), "cut-records")
+    pieces = archives.pieces("value").join(cut, ["file", "offset"], "left")
+    joined = pieces.where("cut AND owner IS NOT NULL").groupBy("file", "owner").agg(
+        F.expr(f"listagg(value, X'{MAGIC.encode().hex()}') WITHIN GROUP (ORDER BY offset)").alias("content"))
+    whole = pieces.where("cut IS NULL").select(F.col("value").alias("content")).unionByName(joined.select("content"))
     head = F.substring_index(F.col("content").cast("string"), RECORD_END, 1)
 
     def header(name: str) -> F.Column:
