@@ -25,6 +25,7 @@ from paddock.session import new_run_dir, shared_dir
 
 MAGIC = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
+LINKS_PER_PARTITION = 1_000_000
 MIN_REVISIT_BYTES = 1000  # smaller payloads are stored again: a revisit saves nothing
 
 
@@ -125,14 +126,16 @@ def follow_chain(links: DataFrame) -> DataFrame:
 
     ``links`` has ``file``, ``offset`` and ``next``, with one row per candidate.
     """
-    jumps = links.checkpoint()
-    longest = jumps.groupBy("file").count().agg(F.max("count")).first()[0] or 0
+    longest, total = links.groupBy("file").count().agg(F.max("count"), F.sum("count")).first()
+    parts = 1 + (total or 0) // LINKS_PER_PARTITION  # a link is three numbers: few files hold them all
+    jumps = links.coalesce(parts).checkpoint()
     reached = jumps.where("offset = 0").select("file", "offset")
-    for _ in range(int(longest).bit_length()):
+    for _ in range((longest or 0).bit_length()):
         further = reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
-        reached = reached.unionByName(further).checkpoint()
+        reached = reached.unionByName(further).coalesce(parts).checkpoint()
         target = jumps.select("file", F.col("offset").alias("next"), F.col("next").alias("after"))
-        jumps = jumps.join(target, ["file", "next"]).select("file", "offset", F.col("after").alias("next")).checkpoint()
+        jumps = jumps.join(target, ["file", "next"]).select("file", "offset", F.col("after").alias("next")) \
+            .coalesce(parts).checkpoint()
     # The last record of a file leads to its end, where none begins.
     return reached.join(links, ["file", "offset"], "left_semi")
 
