@@ -36,7 +36,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_STATES = 200_000
 MAX_PAIRS = 500_000
-MAX_WORDS = 250_000
+MAX_WORDS = 200_000
 MAX_WORD_LENGTH = 64  # longer ones are not worth remembering
 PUNCTUATION = ".,;:!?"
 DECODE_BLOCK = 65_536  # tokens
