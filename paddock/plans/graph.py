@@ -23,8 +23,6 @@ from paddock.plans.reports import latest_results
 from paddock.session import shared_dir
 from paddock.sources.tables import read_feed_table
 
-MAX_ROUNDS = 200
-
 
 def teammate_edges(results: DataFrame) -> DataFrame:
     """Undirected star edges (src, dst) between team-mates, plus one self-edge per node."""
@@ -41,8 +39,7 @@ def teammate_edges(results: DataFrame) -> DataFrame:
     return both.unionByName(selfs).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id reachable.
 
     ``edges`` must be symmetric and hold a self-edge for every node.
@@ -51,7 +48,7 @@ def connected_components(spark: SparkSession, edges: DataFrame,
     edges = edges.checkpoint()
     labels = (edges.groupBy(F.col("src").alias("v"))
               .agg(F.min(F.least("src", "dst")).alias("label"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = (edges.join(labels.withColumnRenamed("v", "src"), "src", "inner")
                   .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("label")))
         jumped = (spread.alias("a")
@@ -64,7 +61,6 @@ def connected_components(spark: SparkSession, edges: DataFrame,
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def teammate_network_components(spark: SparkSession, results: DataFrame) -> DataFrame:

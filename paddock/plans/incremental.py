@@ -3,22 +3,29 @@
 After new files land, only the seasons they touch are recomputed. A season is
 touched when a newly ingested result belongs to one of its races, or when a
 newly ingested race row moves a race into or out of it (the old and new season
-of every such race both count). The gold table is laid out by season, and a
-dynamic partition overwrite replaces exactly the touched seasons; every other
-season keeps its files.
+of every such race both count).
+
+Next to each version of the table stands how far it has read each feed: the newest
+``ingestion_date`` it covers. Whatever was ingested later is new, no matter which job
+ingested it or whether a run stopped before this step. A version without that mark, as
+the full gold refresh writes it, is recomputed as a whole. The result is a complete new
+version, so readers never see a half-written table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import Warehouse
+from paddock.operators.tables import Warehouse, read_text, write_text
 from paddock.plans import gold as G
 from paddock.plans import silver as S
 from paddock.streaming.ingest import INGESTION_DATE, ingest_feeds, read_bronze
 
 TABLE = "driver_performance"
+COVERED = "_COVERED"
 
 
 def touched_seasons(results_new, races_new, races_all):
@@ -33,31 +40,36 @@ def touched_seasons(results_new, races_new, races_all):
     return seasons
 
 
+def _newest(bronze: DataFrame) -> int:
+    """Newest ingestion time of a bronze table in microseconds; 0 if it is empty."""
+    return bronze.agg(F.max(F.unix_micros(INGESTION_DATE))).first()[0] or 0
+
+
 def refresh_driver_performance(spark: SparkSession, wh: Warehouse, landing_root: str) -> list[int]:
     """Ingest new result and race files, rebuild their silver snapshots and refresh gold.
 
-    Returns the seasons recomputed (all seasons on the first run).
+    Returns the seasons recomputed (all seasons if the table does not say what it covers).
     """
-    started = spark.range(1).select(F.current_timestamp()).collect()[0][0]
     ingest_feeds(spark, wh, landing_root, ["results", "races"])
-    results_b = read_bronze(wh, "results")
-    races_b = read_bronze(wh, "races")
-    S.write_snapshot(wh, "results", results_b)
-    S.write_snapshot(wh, "races", races_b)
-    results = wh.read(S.SILVER, "results")
-    races = wh.read(S.SILVER, "races")
+    bronze = {feed: read_bronze(wh, feed) for feed in ("results", "races")}
+    newest = {feed: _newest(rows) for feed, rows in bronze.items()}
     current = wh.current_version(G.GOLD, TABLE)
-    if current is None:
-        perf = G.driver_performance(results, races)
-        wh.overwrite(perf, G.GOLD, TABLE, partition_by=["season"])
-        return [r[0] for r in perf.select("season").distinct().collect()]
-    since = F.lit(started)
-    seasons = touched_seasons(results_b.where(F.col(INGESTION_DATE) >= since),
-                              races_b.where(F.col(INGESTION_DATE) >= since), races_b)
-    wanted = [r[0] for r in seasons.collect()]
-    if not wanted:
+    mark = read_text(spark, f"{current}/{COVERED}") if current else None
+    covered = json.loads(mark) if mark else None
+    if covered == newest:
         return []
-    part = G.driver_performance(results, races.where(F.col("race_year").isin(wanted)))
-    (part.repartition("season").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(current))
-    return wanted
+    for feed, rows in bronze.items():
+        S.write_snapshot(wh, feed, rows)
+    results, races = wh.read(S.SILVER, "results"), wh.read(S.SILVER, "races")
+    if covered is None:
+        table = G.driver_performance(results, races)
+    else:
+        new = {feed: rows.where(F.unix_micros(INGESTION_DATE) > covered[feed]) for feed, rows in bronze.items()}
+        seasons = [r[0] for r in touched_seasons(new["results"], new["races"], bronze["races"]).collect()]
+        kept = wh.read_version(current).where(~F.col("season").isin(seasons))
+        table = kept.unionByName(G.driver_performance(results, races.where(F.col("race_year").isin(seasons))))
+    version = wh.overwrite(table, G.GOLD, TABLE)
+    write_text(spark, f"{version}/{COVERED}", json.dumps(newest))
+    if covered is None:
+        seasons = [r[0] for r in wh.read_version(version).select("season").distinct().collect()]
+    return seasons

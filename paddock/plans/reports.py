@@ -85,10 +85,18 @@ def results_upsert_latest(results: DataFrame) -> DataFrame:
     return latest_results(results)
 
 
+def exact_points():
+    """Sum of the points, the same whatever order they are added in.
+
+    Shared points have fractions that doubles only approximate; ranks compare the sums.
+    """
+    return F.sum(F.coalesce(F.col("points"), F.lit(0.0)).cast("decimal(18,6)")).cast("double")
+
+
 def driver_season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
     j = results_with_season(results, races)
     per = j.groupBy("season", "driverId").agg(
-        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("points"),
+        exact_points().alias("points"),
         F.count_if(classified() & (F.col("positionOrder") == 1)).alias("wins"))
     return competition_rank(per, "season", "points", "standing").select(
         "season", "driverId", "points", "wins", "standing")
@@ -97,7 +105,7 @@ def driver_season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
 def constructor_season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
     j = results_with_season(results, races)
     per = j.groupBy("season", "constructorId").agg(
-        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("points"),
+        exact_points().alias("points"),
         F.count_if(classified() & (F.col("positionOrder") == 1)).alias("wins"))
     return competition_rank(per, "season", "points", "standing").select(
         "season", "constructorId", "points", "wins", "standing")

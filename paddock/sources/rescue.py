@@ -111,22 +111,24 @@ def type_text_columns(df: DataFrame, schema: StructType, extra: Column | None =
     return _typed(staged, schema, texts, extras)
 
 
-def with_csv_surplus(df: DataFrame, corrupt: str, width: int,
-                     surplus_slots: int = 64) -> tuple[DataFrame, Column]:
-    """Parse the raw text of malformed CSV lines once; return the fields beyond ``width``.
+def with_csv_surplus(df: DataFrame, corrupt: str, width: int) -> tuple[DataFrame, Column]:
+    """Split the raw text of malformed CSV lines once; return the fields beyond ``width``.
 
     Spark keeps the raw text of a line whose field count differs from the schema.
-    That text is parsed again with room for ``surplus_slots`` more fields, into a
-    column of its own, and the surplus becomes ``map(_c<i> -> text)``
-    (positions count from 0, as in Spark's names for headerless columns).
+    That text is split into an array of all its fields, however many, and the surplus
+    becomes ``map(_c<i> -> text)`` (positions count from 0, as in Spark's names for
+    headerless columns). Empty fields are left out.
     """
-    names = [f"_c{i}" for i in range(width + surplus_slots)]
-    ddl = ", ".join(f"`{n}` string" for n in names)
-    staged = df.withColumn("__surplus", F.when(F.col(corrupt).isNotNull(),
-                                               F.from_csv(F.col(corrupt), ddl, {"escape": '"'})))
-    pairs = []
-    for n in names[width:]:
-        pairs += [F.lit(n), F.col("__surplus")[n]]
-    surplus = F.when(F.col("__surplus").isNotNull(),
-                     F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull()))
+    # A comma, then a quoted field (quotes inside are doubled) or one without commas.
+    field = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+    staged = df.withColumn("__fields", F.regexp_extract_all(
+        F.concat(F.lit(","), F.col(corrupt)), F.lit(field), F.lit(1)))
+
+    def named(text: Column, at: Column) -> Column:
+        bare = F.when(text.startswith('"'), F.replace(
+            F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))).otherwise(text)
+        return F.struct(F.concat(F.lit("_c"), (at + width).cast("string")).alias("key"), bare.alias("value"))
+
+    beyond = F.slice("__fields", F.lit(width + 1), F.greatest(F.size("__fields") - width, F.lit(0)))
+    surplus = F.map_filter(F.map_from_entries(F.transform(beyond, named)), lambda k, v: v != "")
     return staged, surplus

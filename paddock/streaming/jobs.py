@@ -75,24 +75,25 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str], ddl: str) -> D
 
 # -- lap rows per landing day ---------------------------------------------------------
 
-LAP_COUNTS = "window_start timestamp, window_end timestamp, rows bigint, races bigint"
+LAP_COUNTS = "window_start timestamp, window_end timestamp, race string, rows bigint"
 
 
 def lap_counts_by_landing_day(spark: SparkSession, wh: Warehouse, landing_path: str) -> DataFrame:
     """Lap rows and distinct races landing per UTC day (tumbling windows on landed_at).
 
-    The aggregation keeps one state row per open day; each micro-batch writes
-    the days it changed. Files land in time order, so landing times never go
-    back and no row is late; the watermark (one day behind the newest landing)
-    only lets the state of closed days be dropped.
+    The state is one count per day and race, however many laps land. There is no
+    watermark: a file copied or restored later may carry an older landing time, and its
+    rows still count.
     """
-    laps = feed_stream(spark, "lap_times", landing_path).withWatermark(LANDED_AT, "1 day")
-    counts = (laps.groupBy(F.window(LANDED_AT, "1 day").alias("w"))
-              .agg(F.count("*").alias("rows"), F.collect_set("raceId").alias("ids")))
-    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "rows", F.size("ids").cast("bigint").alias("races"))
-    path = run_changes(wh, "lap_counts_by_landing_day", out, "update")
-    return read_upserts(spark, path, ["window_start"], LAP_COUNTS)
+    laps = feed_stream(spark, "lap_times", landing_path)
+    counts = (laps.groupBy(F.window(LANDED_AT, "1 day").alias("w"),
+                           F.coalesce(F.col("raceId").cast("string"), F.lit("")).alias("race"))
+              .agg(F.count("*").alias("rows"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "race", "rows"))
+    path = run_changes(wh, "lap_counts_by_landing_day", counts, "update")
+    by_race = read_upserts(spark, path, ["window_start", "race"], LAP_COUNTS)
+    return by_race.groupBy("window_start", "window_end").agg(
+        F.sum("rows").alias("rows"), F.count_if(F.col("race") != "").alias("races"))
 
 
 # -- de-duplicated result records ----------------------------------------------------

@@ -98,7 +98,8 @@ def test_csv_header_inference_casts_and_surplus_fields(spark, workdir):
     _write(root, "circuits", "c1.csv",
            "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
            '1,elka," Elka Circuit ",Elka,Koriis,18.5,,\\N,"http://x/a,b"\n'
-           "2,sari,Sari,Sari,Elssa,-33.7,-7.0,585,http://x/s,extra\n")
+           "2,sari,Sari,Sari,Elssa,-33.7,-7.0,585,http://x/s,extra\n"
+           "3,many,M,M,M,1.0,1.0,5,http://x/m," + ",".join(f'"f,""{i}"""' for i in range(80)) + "\n")
     wh = Warehouse(spark, f"{workdir}/wh")
     ingest_feeds(spark, wh, root, ["circuits"])
     df = read_bronze(wh, "circuits")
@@ -109,6 +110,7 @@ def test_csv_header_inference_casts_and_surplus_fields(spark, workdir):
     assert rows[1]["longitude"] is None and rows[1]["altitude"] is None
     assert rows[2]["altitude"] == 585
     assert json.loads(rows[2]["_rescued_data"]) == {"_c9": "extra"}
+    assert json.loads(rows[3]["_rescued_data"]) == {f"_c{9 + i}": f'f,"{i}"' for i in range(80)}
     types = dict((f.name, f.dataType.simpleString()) for f in stored_schema(wh, "circuits").fields)
     assert types["circuitId"] == "int" and types["lat"] == "double" and types["alt"] == "string"
 

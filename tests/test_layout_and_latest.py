@@ -35,7 +35,7 @@ def test_clustering_puts_each_key_in_one_file(spark, workdir):
     res = cluster_table(wh, "gold", "t", "k")
     table = wh.read("gold", "t")
     assert res.files_after >= 4
-    assert max_files_per_key(table, "k", len(data_files(spark, res.version_dir))) == 1
+    assert max_files_per_key(table, "k") == 1
     assert _multiset(table) == rows_before
 
 
@@ -86,7 +86,7 @@ def test_coverage_check_equals_brute_force(spark, workdir):
                                                        F.max("k").alias("hi")).collect()]
     keys = {r["k"] for r in table.select("k").distinct().collect()}
     brute = max(sum(lo <= k <= hi for lo, hi in ranges) for k in keys)
-    assert max_files_per_key(table, "k", len(ranges)) == brute > 1
+    assert max_files_per_key(table, "k") == brute > 1
 
 
 def test_quarantine_splits_every_row_once(spark, sf001, workdir):

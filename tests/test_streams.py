@@ -88,10 +88,14 @@ def test_lap_counts_and_late_routing(spark, workdir):
     counts = sorted((r["rows"], r["races"]) for r in
                     lap_counts_by_landing_day(spark, wh, f"{root}/lap_times").collect())
     assert counts == [(2, 1), (2, 2)]
+    # A file restored later, with an older landing time, still counts.
+    _write(root, "lap_times", "l0.csv", "3,5,1,1,1:30.000,90000.0\n", BASE - 90 * DAY)
+    again = lap_counts_by_landing_day(spark, wh, f"{root}/lap_times").collect()
+    assert sorted((r["rows"], r["races"]) for r in again) == [(1, 1), (2, 1), (2, 2)]
     races = spark.createDataFrame([(1, "2020-09-13"), (2, "2020-09-13")], "raceId bigint, date string")
     late = route_late_laps(spark, Warehouse(spark, f"{workdir}/wh2"), f"{root}/lap_times", races)
     got = sorted((r["raceId"], r["lateness_days"]) for r in late.collect())
-    assert got == [(2, 40), (9, None)]
+    assert got == [(2, 40), (3, None), (9, None)]
 
 
 def test_race_feed_completeness(spark, workdir):
