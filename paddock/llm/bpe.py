@@ -30,13 +30,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.tables import small_batches
+
 # How the text is split before the merges apply; pieces are encoded on their own.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_STATES = 200_000
 MAX_PAIRS = 500_000
-MAX_WORDS = 200_000
+MAX_WORDS = 130_000
 MAX_WORD_LENGTH = 64  # longer ones are not worth remembering
 PUNCTUATION = ".,;:!?"
 DECODE_BLOCK = 65_536  # tokens
@@ -71,7 +73,8 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.prefixes = {prefix: prefix for prefix in prefixes}  # states share these objects
         self.fits: dict[tuple[int, int], bool] = {}
         self._reset()
 
@@ -79,7 +82,8 @@ class Transducer:
         # A state maps each byte seen in it to the next state and the token that ends
         # there; under BEGUN it has the tokens that may have begun.
         self.start: dict = {BEGUN: ((-1, b""),)}
-        self.states: dict[tuple[Begun, ...], dict] = {}
+        self.states: dict[tuple[Begun, ...], tuple[dict, int]] = {}
+        self.begun: dict[Begun, Begun] = {}
 
     def _neighbours(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens side by side."""
@@ -104,10 +108,12 @@ class Transducer:
                 token = self.ranks.get(begun)
                 if token is not None and self._neighbours(before, token):
                     ended = token
-            if begun in self.prefixes:
-                following.append((before, begun))
-        key = (*following, (ended, b""))
-        state[byte] = known = self.states.setdefault(key, {BEGUN: key}), ended
+            prefix = self.prefixes.get(begun)
+            if prefix is not None:
+                following.append(self.begun.setdefault((before, prefix), (before, prefix)))
+        following.append(self.begun.setdefault((ended, b""), (ended, b"")))
+        key = tuple(following)
+        state[byte] = known = self.states.setdefault(key, ({BEGUN: key}, ended))
         return known
 
     def _final(self, state: dict, ended: list[int]) -> int:
@@ -240,6 +246,7 @@ def _schema(df: DataFrame, drop: str, name: str, kind: str) -> str:
 
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Replace the text column by its token ids (array of int). A null text is empty."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,6 +264,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: s
 
 def decode(df: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", text: str = "text") -> DataFrame:
     """Replace the token column by its text. Null tokens give an empty text."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

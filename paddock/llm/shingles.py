@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-WORD_CACHE_SIZE = 200_000
+WORD_CACHE_SIZE = 100_000
 BLOCK = 8192  # shingles hashed at once, which bounds memory on very long texts
 
 
