@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.shingles import hash_functions, minhash, mix, shingle_hashes
+from paddock.llm.tables import stored
 from paddock.plans.graph import connected_components
-from paddock.session import shared_dir
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -153,7 +153,7 @@ def candidate_edges(texts: DataFrame) -> DataFrame:
     tokens = texts.select("key", "tokens")
     members = texts.select(F.explode("paths").alias("path"), "key")
     side = F.when(F.col("own") == F.col("high"), F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
-    found = None
+    buckets = None
     for level in range(1, LEVELS + 1):
         sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         sized = members.join(sizes, "path").join(tokens, "key")
@@ -161,24 +161,25 @@ def candidate_edges(texts: DataFrame) -> DataFrame:
         small = sized if last else sized.where(F.col("size") <= BUCKET_TEXTS)
         blocks = F.ceil(F.col("size") / (BUCKET_TEXTS / 2)) if last else F.lit(1)
         blocks = F.when(F.col("size") <= BUCKET_TEXTS, 1).otherwise(blocks)
-        edges = (_block_pairs(small.withColumn("blocks", blocks), "blocks")
-                 .groupBy("path", "low", "high")
-                 .agg(F.listagg(F.concat("key", "tokens", side)).alias("texts"))
-                 .select("texts").mapInPandas(_compare_tokens, "src binary, dst binary"))
-        found = edges if found is None else found.unionByName(edges)
+        rows = _block_pairs(small.withColumn("blocks", blocks), "blocks") \
+            .select("path", "low", "high", F.concat("key", "tokens", side).alias("text"))
+        buckets = rows if buckets is None else buckets.unionByName(rows)
         if last:
             break
-        members = (sized.where(F.col("size") > BUCKET_TEXTS).select("path", "key", "tokens")
-                   .mapInPandas(_split, "path long, key binary").checkpoint())
+        members = stored(sized.where(F.col("size") > BUCKET_TEXTS).select("path", "key", "tokens")
+                         .mapInPandas(_split, "path long, key binary"), "buckets")
         if members.isEmpty():
             break
-    return found.distinct()
+    # Paths are hashes over all levels, so one grouping serves the buckets of all of them.
+    return (buckets.groupBy("path", "low", "high").agg(F.listagg("text").alias("texts"))
+            .select("texts").mapInPandas(_compare_tokens, "src binary, dst binary"))
 
 
 def _components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    loops = both.select("src", F.col("src").alias("dst"))
-    return connected_components(spark, both.unionByName(loops).distinct())
+    # One pass over the edges gives both directions and the loops.
+    pairs = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst"))
+             for a, b in (("src", "dst"), ("dst", "src"), ("src", "src"), ("dst", "dst"))]
+    return connected_components(spark, edges.distinct().select(F.inline(F.array(*pairs))).distinct())
 
 
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,10 +224,10 @@ def exact_links(docs: DataFrame, texts: DataFrame, clusters: DataFrame) -> DataF
     members = clusters.join(texts.select("key", "doc_id", "copies"), clusters["v"] == texts["key"]) \
         .select("key", "doc_id", "copies", F.col("label").alias("cluster"))
     rows = docs.select(_text_key("text").alias("key"), F.col("doc_id").cast("long").alias("own_id"), "text")
-    sets = (rows.join(members, "key").where(F.col("own_id").eqNullSafe(F.col("doc_id")))
-            .select("cluster", "key", "copies", "text")
-            .mapInPandas(_shingle_sets, "cluster binary, key binary, copies long, shingles binary, "
-                                        "n_shingles long").checkpoint())
+    sets = stored(rows.join(members, "key").where(F.col("own_id").eqNullSafe(F.col("doc_id")))
+                  .select("cluster", "key", "copies", "text")
+                  .mapInPandas(_shingle_sets, "cluster binary, key binary, copies long, shingles binary, "
+                                              "n_shingles long"), "shingles")
     blocks = sets.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count("*") / BUCKET_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     return (_block_pairs(sets.join(blocks, "cluster"), "blocks")
@@ -238,10 +239,9 @@ def exact_links(docs: DataFrame, texts: DataFrame, clusters: DataFrame) -> DataF
 
 def text_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per distinct text with words: its key, smallest doc_id, class and links."""
-    shared_dir(spark)
-    texts = distinct_texts(docs).checkpoint()
+    texts = stored(distinct_texts(docs), "texts")
     clusters = _components(spark, candidate_edges(texts))
-    links = exact_links(docs, texts, clusters).checkpoint()
+    links = stored(exact_links(docs, texts, clusters), "links")
     counts = links.groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))
     labels = _components(spark, links.select("src", "dst").distinct())
     labelled = texts.select("key", "doc_id", "copies") \
