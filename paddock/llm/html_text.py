@@ -1,8 +1,10 @@
 """Main text of web pages, without what the site puts on all of them.
 
 Menus, adverts and notices come from a site's template, so the same piece of markup turns
-up on many pages of a host. Every element's subtree is hashed, Spark counts on how many
-different pages of the host each hash occurs, and subtrees that recur are deleted. What
+up on many pages of a host. Every element's subtree is hashed, Spark counts beside how many
+different main texts of the host each hash occurs, and subtrees that recur are deleted,
+but never one that holds the article. Copies of an article have one main text, whatever
+else differs on their pages, so they do not make it a template. What
 HTML or common class names declare to be a menu, a footer, a form or a comment goes as
 well, since a host with few pages gives nothing to count.
 
@@ -21,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A subtree is template if it is on this many different pages of a host, and on this share
+# A subtree is template if it is beside this many different main texts of a host, and this share
 # of them. The share bounds the hashes kept per host, however large it is.
 MIN_PAGES = 5
 MIN_SHARE = 0.01
@@ -68,6 +70,7 @@ class Page(HTMLParser):
         self.parts: list[str] = []  # text in page order, a space at each block border
         self.kept: list[int] = []  # for each part: 0 left out, 1 outside the article, 2 in it
         self.open: list[tuple[str, int, int]] = []  # tag, first part, kept
+        self.last_main = -1  # first part of the latest article: elements that began before it hold it
         self.subtrees: set[int] = set()
         self.templates = templates
         self.feed(html)
@@ -91,6 +94,7 @@ class Page(HTMLParser):
             kept = 0
         elif kept and tag in MAIN:
             kept = 2
+            self.last_main = len(self.parts)
         self.open.append((tag, len(self.parts), kept))
 
     def handle_endtag(self, tag: str) -> None:
@@ -109,11 +113,11 @@ class Page(HTMLParser):
 
     def _close_last(self) -> None:
         tag, first, kept = self.open.pop()
-        if tag not in (CONTAINERS if kept == 2 else BLOCKS - MAIN - {"html", "body"}):
-            return
+        if self.last_main > first or tag not in (CONTAINERS if kept == 2 else BLOCKS - MAIN - {"html", "body"}):
+            return  # what holds the article is no template
         text = " ".join("".join(self.parts[first:]).split())
         if text:
-            subtree = xxhash.xxh3_64_intdigest(f"{tag} {text}".encode()) - (1 << 63)
+            subtree = _hash(f"{tag} {text}")
             self.subtrees.add(subtree)
             if subtree in self.templates:
                 self.kept[first:] = [0] * (len(self.kept) - first)
@@ -129,23 +133,27 @@ def host(url: Column | str) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
 def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame([(name, xxhash.xxh3_64_intdigest(html.encode()) - (1 << 63), list(Page(html).subtrees))
-                            for name, html in zip(batch["host"], batch["html"])],
-                           columns=["host", "page", "subtrees"])
+        read = [Page(html) for html in batch["html"]]
+        yield pd.DataFrame({"host": batch["host"], "main": [_hash(page.text()) for page in read],
+                            "subtrees": [list(page.subtrees) for page in read]})
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, templates): hashes of the subtrees that recur on the host's pages.
 
-    Copies of a page count as one, so an article is not taken for a template because the
-    page was saved often.
+    Pages with the same main text count as one, so an article is not taken for a template
+    because it was saved often or beside changing adverts.
     """
     found = (pages.select(host("url").alias("host"), "html").where("host IS NOT NULL AND html IS NOT NULL")
-             .mapInPandas(_subtrees, "host string, page long, subtrees array<long>"))
-    # The empty subtree 0 stands for the page itself, which counts the host's pages.
-    seen = found.select("host", "page", F.explode(F.array_append("subtrees", F.lit(0))).alias("subtree")).distinct()
+             .mapInPandas(_subtrees, "host string, main long, subtrees array<long>"))
+    # The empty subtree 0 stands for the page itself, which counts the host's main texts.
+    seen = found.select("host", "main", F.explode(F.array_append("subtrees", F.lit(0))).alias("subtree")).distinct()
     counted = seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
     by_host = counted.groupBy("host").agg(
         F.max(F.when(F.col("subtree") == 0, F.col("pages"))).alias("total"),

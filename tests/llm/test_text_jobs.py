@@ -188,3 +188,20 @@ def test_page_text(spark):
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(df).collect()}
     assert found == {**{i: f"Text {i} <ok>" for i in range(6)}, 10: "T ab c", 11: "", 12: "", 13: "plain"}
+
+
+def page_texts(spark, htmls):
+    df = spark.createDataFrame([(i, "http://h.example/", html) for i, html in enumerate(htmls)],
+                               "page_id long, url string, html string")
+    return [r["text"] for r in html_text.extract_text(df).orderBy("page_id").collect()]
+
+
+def test_copied_articles_are_no_template(spark):
+    # Made-up pages: copies that differ in a script or an advert only.
+    wrapped = [f"<script>{i}</script><div><article><h1>T</h1><div>Copied text</div></article></div>" for i in range(7)]
+    assert page_texts(spark, wrapped) == ["T Copied text"] * 7
+    bare = [f"<p>First part<p>Second part<div class=ad>Buy {i}</div>" for i in range(7)]
+    assert page_texts(spark, bare) == ["First part Second part"] * 7
+    # The same wrapper text on pages with and without an article.
+    notice = [f"<div><main>Text {i}<div>Read more</div></main></div>" for i in range(7)]
+    assert page_texts(spark, notice) == [f"Text {i}" for i in range(7)]
