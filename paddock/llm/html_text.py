@@ -23,10 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A subtree is template if it is beside this many different main texts of a host, and this share
-# of them. The share bounds the hashes kept per host, however large it is.
+from paddock.llm.tables import stored
+
+# A subtree is template if it is beside this many different main texts of a host.
 MIN_PAGES = 5
-MIN_SHARE = 0.01
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that break a line; all others are part of the text around them.
@@ -140,26 +140,25 @@ def _hash(text: str) -> int:
 def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         read = [Page(html) for html in batch["html"]]
-        yield pd.DataFrame({"host": batch["host"], "main": [_hash(page.text()) for page in read],
+        yield pd.DataFrame({"host": batch["host"], "page": batch["page"], "main": [_hash(page.text()) for page in read],
                             "subtrees": [list(page.subtrees) for page in read]})
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, templates): hashes of the subtrees that recur on the host's pages.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(host, page, templates): for each page, hashes of its subtrees that recur on the host.
 
-    Pages with the same main text count as one, so an article is not taken for a template
-    because it was saved often or beside changing adverts.
+    ``page`` is the hash of the html. Pages with the same main text count as one, so an
+    article is not taken for a template because it was saved often or beside changing
+    adverts. Pages without templates have no row.
     """
-    found = (pages.select(host("url").alias("host"), "html").where("host IS NOT NULL AND html IS NOT NULL")
-             .mapInPandas(_subtrees, "host string, main long, subtrees array<long>"))
-    # The empty subtree 0 stands for the page itself, which counts the host's main texts.
-    seen = found.select("host", "main", F.explode(F.array_append("subtrees", F.lit(0))).alias("subtree")).distinct()
-    counted = seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    by_host = counted.groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("pages"))).alias("total"),
-        F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "pages"))).alias("found"))
-    frequent = F.filter("found", lambda item: item["pages"] >= MIN_SHARE * F.col("total"))
-    return by_host.select("host", F.transform(frequent, lambda item: item["subtree"]).alias("templates"))
+    found = (pages.select(host("url").alias("host"), F.xxhash64("html").alias("page"), "html")
+             .where("host IS NOT NULL AND html IS NOT NULL")
+             .mapInPandas(_subtrees, "host string, page long, main long, subtrees array<long>"))
+    found = stored(found, "page-subtrees").withColumn("subtree", F.explode("subtrees")).drop("subtrees")
+    recurring = (found.select("host", "subtree", "main").distinct().groupBy("host", "subtree").count()
+                 .where(F.col("count") >= MIN_PAGES).drop("count"))
+    return found.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(
+        F.collect_set("subtree").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -173,9 +172,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return pd.Series([Page(page or "", frozenset(() if known is None else known)).text()
                           for page, known in zip(html, templates)], dtype=object)
 
-    templates = site_templates(pages).select(F.col("host").alias("_host"), F.col("templates").alias("_templates"))
-    return (pages.join(templates, host("url") == F.col("_host"), "left")
-            .withColumn("text", F.pandas_udf(extract, "string")("html", "_templates")).drop("_host", "_templates"))
+    templates = page_templates(pages).toDF("_host", "_page", "_templates")
+    same = (host("url") == F.col("_host")) & (F.xxhash64("html") == F.col("_page"))
+    return (pages.join(templates, same, "left").withColumn("text", F.pandas_udf(extract, "string")("html", "_templates"))
+            .drop("_host", "_page", "_templates"))
 
 
 def run_page_text(spark: SparkSession, tables: str) -> DataFrame:

@@ -205,3 +205,9 @@ def test_copied_articles_are_no_template(spark):
     # The same wrapper text on pages with and without an article.
     notice = [f"<div><main>Text {i}<div>Read more</div></main></div>" for i in range(7)]
     assert page_texts(spark, notice) == [f"Text {i}" for i in range(7)]
+
+
+def test_templates_on_few_pages_of_a_large_host(spark):
+    # Made-up pages: a notice on 6 of 1,000.
+    pages = [f"<p>Text {i}</p>" + "<div>Closed on Monday</div>" * (i < 6) for i in range(1000)]
+    assert page_texts(spark, pages) == [f"Text {i}" for i in range(1000)]
