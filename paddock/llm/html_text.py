@@ -40,17 +40,21 @@ LEFT_OUT = set("applet aside audio button canvas datalist dialog footer form fra
                "noscript object option script select style svg template textarea title video".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search "
             "toolbar".split())
-# Words in class names and ids that mark the same.
+# Class names and ids that mark the same, alone or joined, as in "cookie-banner". Others that only
+# contain one, such as "has-sidebar", describe the layout around the text.
 NAMES = set("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
             "cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
             "notices notification pager pagination popup promo promotion recommended related replies share sharing "
             "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+NAME_ENDS = set("area bar box item items link links list slot".split())  # may follow, as in "comment-list"
+# Names of what holds other texts than the page's own, in articles too.
+OTHERS = set("comment comments recommended related replies".split())
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def declared_extra(tag: str, attributes: dict[str, str | None], in_main: bool) -> bool:
-    """Whether markup says that an element is no main text."""
+    """Whether markup says that an element is no main text, even if it holds an article."""
     if tag in LEFT_OUT or tag == "header" and not in_main:
         return True
     if not attributes or tag in ("html", "body", "main"):
@@ -58,8 +62,17 @@ def declared_extra(tag: str, attributes: dict[str, str | None], in_main: bool) -
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" \
             or (attributes.get("role") or "").lower() in ROLES or HIDDEN.search(attributes.get("style") or ""):
         return True
-    names = {word.lower() for key in ("class", "id") for word in WORDS.findall(attributes.get(key) or "")}
-    return bool(names & ({"comment", "comments"} if tag == "article" else NAMES))
+    return named(attributes, {"comment", "comments"} if tag == "article" else OTHERS)
+
+
+def named(attributes: dict[str, str | None], names: set[str]) -> bool:
+    """Whether a class name or the id is made of these names only."""
+    for key in ("class", "id"):
+        for name in (attributes.get(key) or "").split():
+            words = {word.lower() for word in WORDS.findall(name)}
+            if words & names and words <= NAMES | NAME_ENDS:
+                return True
+    return False
 
 
 class Page(HTMLParser):
@@ -69,7 +82,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []  # text in page order, a space at each block border
         self.kept: list[int] = []  # for each part: 0 left out, 1 outside the article, 2 in it
-        self.open: list[tuple[str, int, int]] = []  # tag, first part, kept
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, first part, kept, left out unless it holds the article
         self.last_main = -1  # first part of the latest article: elements that began before it hold it
         self.subtrees: set[int] = set()
         self.templates = templates
@@ -90,12 +103,14 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         kept = self.open[-1][2] if self.open else 1
-        if kept and declared_extra(tag, dict(attrs), kept == 2):
+        attributes = dict(attrs)
+        by_name = bool(kept and attributes) and tag not in ("html", "body", "main", "article") and named(attributes, NAMES)
+        if kept and declared_extra(tag, attributes, kept == 2):
             kept = 0
         elif kept and tag in MAIN:
             kept = 2
             self.last_main = len(self.parts)
-        self.open.append((tag, len(self.parts), kept))
+        self.open.append((tag, len(self.parts), kept, by_name))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -112,7 +127,9 @@ class Page(HTMLParser):
         self._add(data)
 
     def _close_last(self) -> None:
-        tag, first, kept = self.open.pop()
+        tag, first, kept, by_name = self.open.pop()
+        if by_name and self.last_main <= first:
+            self.kept[first:] = [0] * (len(self.kept) - first)
         if self.last_main > first or tag not in (CONTAINERS if kept == 2 else BLOCKS - MAIN - {"html", "body"}):
             return  # what holds the article is no template
         text = " ".join("".join(self.parts[first:]).split())

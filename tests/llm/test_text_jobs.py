@@ -211,3 +211,12 @@ def test_templates_on_few_pages_of_a_large_host(spark):
     # Made-up pages: a notice on 6 of 1,000.
     pages = [f"<p>Text {i}</p>" + "<div>Closed on Monday</div>" * (i < 6) for i in range(1000)]
     assert page_texts(spark, pages) == [f"Text {i}" for i in range(1000)]
+
+
+def test_layout_names_around_the_text(spark):
+    # Made-up pages.
+    pages = ["<div class='layout has-sidebar'><article>A</article></div>", "<div class='no-sidebar'><p>B</p></div>",
+             "<div class='sidebar'><div class='widget'>w</div><article>C</article></div>",
+             "<p>D</p><div class='wide sidebar'>s</div><div id=comment-list>c</div><div class=cookieBanner>b</div>",
+             "<main>E<div class=related><article>other</article></div></main>"]
+    assert page_texts(spark, pages) == ["A", "B", "C", "D", "E"]
