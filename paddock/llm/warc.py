@@ -79,7 +79,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 
 def _offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each piece's length by where its magic stands, counted from its split's first piece."""
+    """Add where each piece's magic stands, counted from its split's first piece."""
     split, at = None, 0
     for batch in batches:
         starts = []
@@ -89,36 +89,31 @@ def _offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts.append(at - len(MAGIC))
             at += length + len(MAGIC)
         columns = [*batch.columns[:2], pa.array(starts, pa.int64()), *batch.columns[2:]]
-        yield pa.RecordBatch.from_arrays(columns, ["file", "block", "start", "length", *batch.schema.names[3:]])
-
-
-class Archives:
-    """The pieces between two magics of all files under a path, with their offsets."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        # Splits of a file with a custom line separator: a piece belongs to the split
-        # that it starts in, or right behind.
-        self.lines = spark.read.option("lineSep", MAGIC).text(path).select(
-            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-            F.octet_length("value").cast("long").alias("length"), F.col("value").cast("binary").alias("value"),
-            F.substring_index("value", RECORD_END, 1).alias("head"))
-        splits = self._located("length").groupBy("file", "block").agg(F.sum(F.col("length") + len(MAGIC)).alias("size"))
-        before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        self.splits = stored(splits.select(
-            "file", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"),
-            F.dense_rank().over(Window.orderBy("file")).alias("file_id")), "archive-splits")
-
-    def _located(self, *columns: str) -> DataFrame:
-        kept = ["file", "block", "length", *[c for c in columns if c != "length"]]
-        kinds = {"value": "binary", "head": "string"}
-        extra = "".join(f", {c} {kinds[c]}" for c in kept[3:])
-        return self.lines.select(*kept).mapInArrow(
-            _offsets, f"file string, block long, start long, length long{extra}")
-
-    def pieces(self, column: str) -> DataFrame:
-        """(file, offset, column) of every place that looks like a record; files are numbered."""
-        return (self._located(column).join(self.splits, ["file", "block"])
-                .select(F.col("file_id").alias("file"), (F.col("before") + F.col("start")).alias("offset"), column).where("offset >= 0"))
+        yield pa.RecordBatch.from_arrays(columns, ["file", "block", "start", "length", "value"])
+
+
+def located_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """(file, offset, value) of every place that looks like a record; files are numbered.
+
+    The files are read once and the pieces stored. Another read may split the files
+    elsewhere, since Spark sizes splits by the cores it has at that time, and offsets
+    counted in one read say nothing about the splits of another.
+    """
+    # Splits of a file with a custom line separator: a piece belongs to the split
+    # that it starts in, or right behind.
+    lines = spark.read.option("lineSep", MAGIC).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.octet_length("value").cast("long").alias("length"), F.col("value").cast("binary").alias("value"))
+    pieces = stored(lines.mapInArrow(_offsets, "file string, block long, start long, length long, value binary"),
+                    "archive-pieces", compression="zstd")
+    sizes = pieces.groupBy("file", "block").agg(F.sum(F.col("length") + len(MAGIC)).alias("size"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = stored(sizes.select(
+        "file", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"),
+        F.dense_rank().over(Window.orderBy("file")).alias("file_id")), "archive-splits")
+    return (pieces.join(splits, ["file", "block"])
+            .select(F.col("file_id").alias("file"), (F.col("before") + F.col("start")).alias("offset"), "value")
+            .where("offset >= 0"))
 
 
 def follow_chain(links: DataFrame) -> DataFrame:
@@ -147,9 +142,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     in bytes. Headers that a record lacks are null. An empty folder gives no rows.
     """
     shared_dir(spark)
-    archives = Archives(spark, path)
+    pieces = located_pieces(spark, path)
     length = F.try_to_number(F.regexp_extract("head", r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1), F.lit("9" * 18))
-    candidates = archives.pieces("head").select("file", "offset", (
+    heads = pieces.select("file", "offset", F.substring_index(F.col("value").cast("string"), RECORD_END, 1).alias("head"))
+    candidates = heads.select("file", "offset", (
         F.col("offset") + len(MAGIC) + F.octet_length("head") + len(RECORD_END) + length
         + len(RECORD_END)).cast("long").alias("next")).checkpoint()
     records = follow_chain(candidates).select("file", "offset", F.col("offset").alias("record"))
@@ -162,7 +158,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
              .withColumn("following_record", F.lead("record").over(by_file)))
     is_cut = F.col("record").isNull() | F.col("following").isNotNull() & F.col("following_record").isNull()
     cut = stored(owned.where(is_cut).select("file", "offset", "owner", F.lit(True).alias("cut")), "cut-records")
-    pieces = archives.pieces("value").join(cut, ["file", "offset"], "left")
+    pieces = pieces.join(cut, ["file", "offset"], "left")
     joined = pieces.where("cut AND owner IS NOT NULL").groupBy("file", "owner").agg(
         F.expr(f"listagg(value, X'{MAGIC.encode().hex()}') WITHIN GROUP (ORDER BY offset)").alias("content"))
     whole = pieces.where("cut IS NULL").select(F.col("value").alias("content")).unionByName(joined.select("content"))

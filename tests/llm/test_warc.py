@@ -45,3 +45,16 @@ def test_equal_payloads_are_stored_once(spark, workdir):
 
 def test_no_pages(spark, workdir):
     assert archived(spark, [], f"{workdir}/warc") == {}
+
+
+def test_splits_that_change_between_reads(spark, workdir):
+    rows = [(i, "http://c/", f"page {i} " * 50, None) for i in range(200)]
+    write_archives(spark.createDataFrame(rows, SCHEMA).coalesce(1), f"{workdir}/warc")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        records = read_archives(spark, f"{workdir}/warc")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "11000")
+        assert {r["page_id"] for r in page_records(records).collect()} == set(range(200))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
