@@ -20,6 +20,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Texts are read into typed columns and may have any length.
+JSON = {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "_unreadable"}
+STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+'  # what stands between the quotes of a JSON string
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 LEARNT_ROLE = "assistant"
 
@@ -33,9 +37,12 @@ class Fields:
     def paths(self) -> str:
         return "OBJECT<" + ", ".join(sorted(name for _, names in self.turns for name in names)) + ">"
 
+    def columns(self) -> dict[str, str]:
+        return {name: "string" for _, names in self.turns for name in names}
+
     def read(self, record: Column) -> Column:
         def text(name: str) -> Column:
-            return F.try_variant_get(record, f"$.{name}", "string")
+            return record[name]
 
         # An optional field that is null or empty adds no empty line.
         return F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws(
@@ -55,16 +62,17 @@ class Messages:
     def paths(self) -> str:
         return f"OBJECT<{self.items}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
 
-    def read(self, record: Column) -> Column:
-        kind = f"array<struct<`{self.role}`: string, `{self.text}`: string>>"
+    def columns(self) -> dict[str, str]:
+        return {self.items: f"array<struct<`{self.role}`: string, `{self.text}`: string>>"}
 
+    def read(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
             role = message[self.role]
             for theirs, ours in self.roles.items():
                 role = F.when(message[self.role] == theirs, ours).otherwise(role)
             return F.struct(role.alias("role"), message[self.text].alias("text"))
 
-        return F.transform(F.try_variant_get(record, f"$.{self.items}", kind), turn)
+        return F.transform(record[self.items], turn)
 
 
 LAYOUTS = {
@@ -79,8 +87,14 @@ LAYOUTS = {
 
 
 def field_paths(record: Column) -> Column:
-    """The nested field names of a record, in name order and without their types."""
-    described = F.schema_of_variant(record)
+    """The nested field names of a JSON record, in name order and without their types.
+
+    A variant holds limited text, so the strings are emptied first, all but the field
+    names, and of equal objects in a row one is left.
+    """
+    names = F.regexp_replace(record, rf'(?s)"(?:({STRING})"(\s*+:)|{STRING}")', '"$1"$2')
+    names = F.regexp_replace(names, r"(\{[^{}\[\]]*+\})(?:\s*+,\s*+\1)++", "$1")
+    described = F.schema_of_variant(F.try_parse_json(names))
     return F.regexp_replace(described, r": [A-Z]+(\([0-9, ]+\))?(?=[,>])", "")
 
 
@@ -91,8 +105,10 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     match no layout, gets a null layout and no turns; it stays in the result, so unknown
     layouts can be counted and declared.
     """
-    parsed = records.withColumn("_record", F.try_parse_json(record)) \
-        .withColumn("_fingerprint", F.xxhash64(field_paths(F.col("_record"))))
+    columns = {name: kind for mapping in LAYOUTS.values() for name, kind in mapping.columns().items()}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**columns, "_unreadable": "string"}.items())
+    parsed = records.withColumn("_record", F.from_json(record, schema, JSON)).withColumn(
+        "_fingerprint", F.when(F.col("_record._unreadable").isNull(), F.xxhash64(field_paths(F.col(record)))))
     layout, turns = F.lit(None).cast("string"), F.lit(None)
     for name, mapping in LAYOUTS.items():
         matches = F.col("_fingerprint") == F.xxhash64(F.lit(mapping.paths()))

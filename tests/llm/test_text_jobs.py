@@ -220,3 +220,14 @@ def test_layout_names_around_the_text(spark):
              "<p>D</p><div class='wide sidebar'>s</div><div id=comment-list>c</div><div class=cookieBanner>b</div>",
              "<main>E<div class=related><article>other</article></div></main>"]
     assert page_texts(spark, pages) == ["A", "B", "C", "D", "E"]
+
+
+def test_chat_texts_of_any_length(spark):
+    # Made-up records: a long text, and unreadable ones.
+    record = "concat('{\"prompt\": \"a\\\\\"b\", \"response\": \"', repeat('x', 21000000 + int(id)), '\"}')"
+    row = chat.canonical_turns(spark.range(1).selectExpr(f"{record} AS record")) \
+        .selectExpr("layout", "transform(turns, t -> length(t.text)) AS sizes").first()
+    assert (row["layout"], row["sizes"]) == ("prompt", [3, 21_000_000])
+    broken = [('{"prompt": "\\x", "response": "b"}',), ('{"prompt": "a", "response": {"b": 1}}',)]
+    rows = chat.canonical_turns(spark.createDataFrame(broken, "record string")).collect()
+    assert [(r["layout"], r["turns"]) for r in rows] == [(None, [])] * 2
