@@ -6,10 +6,10 @@ document is rejected when a share exceeds the cutoff of its stratum (its languag
 Cutoffs come from labelled documents. Among those labelled good, the number that a cutoff
 would reject is binomial in its true false-rejection rate. A cutoff is certified if the
 exact tail probability of seeing so few rejections at the allowed rate is small enough,
-after dividing the allowed error by the number of cutoffs tried (Bonferroni). The
+after dividing the allowed error by the number of cutoffs tried in all strata (Bonferroni). The
 strictest certified cutoff of each rule is used; the allowed rate is shared out between
-the rules, so together they stay within ``MAX_FALSE_REJECTION`` in every stratum with
-probability ``1 - ERROR``. Without enough labels nothing is certified, and only the base
+the rules, so together they stay within ``MAX_FALSE_REJECTION``, with probability
+``1 - ERROR`` in all strata at once. Without enough labels nothing is certified, and only the base
 rules reject.
 """
 
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.llm.tables import stored
+
 MIN_WORDS = 50
 MAX_FALSE_REJECTION = 0.02
 ERROR = 0.05
@@ -102,12 +104,14 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
               .join(good, "doc_id"))
     rejected = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}")
                 for rule in rules for i, cutoff in enumerate(CUTOFFS)]
-    counted = scored.groupBy("stratum").agg(F.count("*").alias("n"), *rejected)
+    counted = stored(scored.where("stratum IS NOT NULL").groupBy("stratum").agg(F.count("*").alias("n"), *rejected),
+                     "label-counts")
     tried = counted.select("stratum", "n", F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{i}").alias("rejected"))
         for rule in rules for i, cutoff in enumerate(CUTOFFS)])).alias("test")).select("stratum", "n", "test.*")
+    error = ERROR / (len(rules) * len(CUTOFFS) * max(1, counted.count()))
     allowed = F.lit(MAX_FALSE_REJECTION / len(rules))
-    certified = tried.where(_tail("rejected", "n", allowed) <= ERROR / (len(rules) * len(CUTOFFS)))
+    certified = tried.where(_tail("rejected", "n", allowed) <= error)
     return certified.groupBy("stratum").agg(
         *[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in rules])
 

@@ -231,3 +231,12 @@ def test_chat_texts_of_any_length(spark):
     broken = [('{"prompt": "\\x", "response": "b"}',), ('{"prompt": "a", "response": {"b": 1}}',)]
     rows = chat.canonical_turns(spark.createDataFrame(broken, "record string")).collect()
     assert [(r["layout"], r["turns"]) for r in rows] == [(None, [])] * 2
+
+
+def test_cutoffs_hold_in_all_strata_at_once(spark):
+    # 1,000 good documents certify a cutoff if theirs is the only stratum, but not as one of 20.
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{text}' AS text", "string(id % 20) AS lang")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    assert quality.certified_cutoffs(docs.where("lang = '0'"), labels).count() == 1
+    assert quality.certified_cutoffs(docs, labels).count() == 0
