@@ -2,7 +2,8 @@
 
 Notices are looked up as passages (``paddock.llm.containment``): MinHash bands over
 overlapping windows of the text retrieve notice templates, and the exact share of the
-template's three-word shingles decides. Notices are often a single sentence, so shingles
+template's three-word shingles decides. Templates are the license texts in
+``license_texts``, the standard headers of source files and short notices. Notices are often a single sentence, so shingles
 are shorter here than for comparing documents. Case and punctuation are ignored.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import groupby
 from operator import itemgetter
 
@@ -52,8 +54,51 @@ NOTICES = [
                 "or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under Apache 2.0"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under an MIT License"),
+    ("MIT", "under MIT License"),
+    ("ISC", "under the ISC License"),
+    ("Zlib", "under the zlib License"),
+    ("BSD-2-Clause", "under the BSD 2-Clause License"),
+    ("BSD-2-Clause", "under the 2-Clause BSD License"),
+    ("BSD-3-Clause", "under the 3-Clause BSD License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    *[(f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))],
 ]
 
+# The GNU licenses: SPDX name, name in full, short name, versions.
+GNU = [("GPL", "GNU General Public License", "GPL", ("1", "2", "3")),
+       ("LGPL", "GNU Library General Public License", "LGPL", ("2",)),
+       ("LGPL", "GNU Lesser General Public License", "LGPL", ("2.1", "3")),
+       ("AGPL", "GNU Affero General Public License", "AGPL", ("3",))]
+
+
+def gnu_notices() -> list[tuple[str, str]]:
+    """Standard headers and short notices of every version, with and without later ones."""
+    found = []
+    for spdx, name, short, versions in GNU:
+        for version in versions:
+            only, later = (f"{spdx}-{version if '.' in version else version + '.0'}-{end}" for end in ("only", "or-later"))
+            header = f"under the terms of the {name} as published by the Free Software Foundation"
+            found += [(later, f"{header}; either version {version} of the License, or (at your option) any later version."),
+                      (only, f"{header}; version {version} of the License."), (only, f"{header}, version {version}.")]
+            for notice in (f"{name} version {version}", f"{name} v{version}", f"version {version} of the {name}",
+                           f"under the {short} version {version}", f"under the {short}v{version}"):
+                found += [(only, notice), (later, f"{notice} or later"), (later, f"{notice} or any later version")]
+    return found
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """(license, wording) of all license texts, standard headers and short notices."""
+    texts = sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    return NOTICES + gnu_notices() + [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts]
+
 _WORD = re.compile(r"\w+")
 
 
@@ -62,15 +107,17 @@ def normalise(text: str) -> str:
     return " ".join(_WORD.findall(text.lower()))
 
 
-def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """(doc_id, license, containment) for every license that a document names.
 
-    ``docs`` has ``doc_id`` and ``text``; ``notices`` lists (license, wording). Wordings
-    are taken from the best match down, and one counts only if it explains words that no
-    better one does: a notice of version 3 is not also one of version 2. Null and empty
+    ``docs`` has ``doc_id`` and ``text``; ``notices`` lists (license, wording), by
+    default all known ones. Wordings are taken from the longest match down, and one counts
+    only if the document also has what sets it apart from those before: a notice of version
+    3 is not also one of version 2. Null and empty
     texts carry no license and give no row. A repeated document row is reported as often
     as it occurs.
     """
+    notices = known_notices() if notices is None else notices
     index = PassageIndex({i: normalise(text) for i, (_, text) in enumerate(notices)},
                          SHINGLE_WORDS, THRESHOLD)
     shared = docs.sparkSession.sparkContext.broadcast((index, [name for name, _ in notices]))
@@ -83,12 +130,13 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
             for row, matches in groupby(index.search(map(normalise, batch["text"])), key=itemgetter(0)):
                 best: dict[str, float] = {}
                 explained: set[int] = set()
-                ranked = sorted(((index.share(notice, shingles), len(shingles), notice, shingles.tolist())
+                ranked = sorted(((len(shingles), index.share(notice, shingles), notice, shingles.tolist())
                                  for _, notice, shingles in matches), reverse=True)
-                for share, _, notice, shingles in ranked:
-                    if not explained.issuperset(shingles):
+                for _, share, notice, shingles in ranked:
+                    new = len(set(shingles) - explained)
+                    if new and new >= THRESHOLD * len(set(index.shingles[notice].tolist()) - explained):
                         explained.update(shingles)
-                        best.setdefault(names[notice], share)
+                        best[names[notice]] = max(share, best.get(names[notice], 0.0))
                 rows += [(doc_ids[row], name, share) for name, share in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "containment"]) \
                 .astype({"doc_id": "Int64"})

@@ -240,3 +240,21 @@ def test_cutoffs_hold_in_all_strata_at_once(spark):
     labels = docs.selectExpr("doc_id", "1 AS quality")
     assert quality.certified_cutoffs(docs.where("lang = '0'"), labels).count() == 1
     assert quality.certified_cutoffs(docs, labels).count() == 0
+
+
+def test_license_wordings_that_are_not_in_the_tables(spark):
+    # Made-up documents around real notices.
+    gnu = ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+           "version. It comes without any warranty; see the GNU {} for more details.")
+    texts = {name: text for name, text in licenses.known_notices() if len(text) > 500}
+    expected = [("Licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+                (gnu.format("General Public License", 2, "General Public License"), "GPL-2.0-or-later"),
+                (gnu.format("Lesser General Public License", 3, "Lesser General Public License"), "LGPL-3.0-or-later"),
+                ("The code is available under the MIT License", "MIT"),
+                *[(f"Copyright 2020 A. Nobody\n{text}\nThe end", name) for name, text in texts.items()]]
+    found = {}
+    for row in licenses.scan_licenses(table(spark, [text for text, _ in expected])).collect():
+        found.setdefault(row["doc_id"], set()).add(row["license"])
+    assert {"ISC", "BSD-2-Clause", "GPL-3.0-only"} <= set(texts)
+    assert found == {i: {name} for i, (_, name) in enumerate(expected)}
