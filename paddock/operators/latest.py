@@ -41,29 +41,20 @@ def upsert_latest(df: DataFrame, key: str, order_col: str,
 
     Each delivery replaces the matched row in all columns and inserts unmatched
     keys; no row is deleted, so the final state is the row from each key's latest
-    delivery. Rows with a NULL key are rejected. Two different rows for one key
-    in one delivery make the merge ambiguous: the job fails, as a SQL ``MERGE``
-    would. The check is part of the plan (``raise_error``), so it costs no
-    extra pass over the data.
+    delivery. Rows with a NULL key are rejected. Of two different rows for one key
+    in one delivery the greatest wins whole (see ``conflicting_rows``).
+    """
+    return latest_per_key(df, [key], order_col, value_cols)
+
+
+def conflicting_rows(df: DataFrame, key: str, order_col: str,
+                     value_cols: list[str] | None = None) -> DataFrame:
+    """Keys for which one delivery holds different rows: ``key``, ``order_col``, ``versions``.
+
+    ``versions`` counts the different rows; repeated rows count once. An upsert has to
+    choose among them, so the source should be asked which one is right.
     """
     values = value_cols or [c for c in df.columns if c not in (key, order_col)]
-    per_delivery = (df.where(F.col(key).isNotNull())
-                    .groupBy(key, order_col)
-                    .agg(F.min(_payload(values)).alias("__lo"),
-                         F.max(_payload(values)).alias("__hi")))
-    per_delivery = per_delivery.withColumn(
-        "__conflict", ~F.col("__lo").eqNullSafe(F.col("__hi")))
-    latest = (per_delivery.groupBy(key)
-              .agg(F.max(F.struct(F.col(order_col).alias("__order"),
-                                  F.col("__hi").alias("__values"))).alias("__best"),
-                   F.max(F.col("__conflict").cast("int")).alias("__conflicts")))
-    # The check is a filter so that it stays in the plan whatever columns a
-    # reader keeps (a projection that nobody reads would be pruned away).
-    checked = latest.where(
-        F.when(F.col("__conflicts") == 1,
-               F.raise_error(F.concat(F.lit(f"ambiguous upsert: differing rows for one {key} "
-                                            "in one delivery, key "),
-                                      F.col(key).cast("string"))))
-        .otherwise(F.lit(True)))
-    out = checked.select(key, F.col("__best.__order").alias(order_col), "__best.__values.*")
-    return out.select(*[c for c in df.columns if c in out.columns])
+    distinct = df.where(F.col(key).isNotNull()).select(key, order_col, *values).distinct()
+    return (distinct.groupBy(key, order_col).agg(F.count("*").alias("versions"))
+            .where(F.col("versions") > 1))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import classified, lap_time_ms, race_date
-from paddock.operators.latest import latest_per_key, upsert_latest
+from paddock.operators.latest import conflicting_rows, latest_per_key, upsert_latest
 from paddock.sources.feeds import FEEDS, LANDED_AT
 from paddock.sources.tables import read_feed_table
 
@@ -23,15 +23,18 @@ from paddock.sources.tables import read_feed_table
 # -- latest versions ------------------------------------------------------------
 
 def latest_results(results: DataFrame) -> DataFrame:
-    """One row per non-NULL resultId from its latest delivery (feed columns + landed_at).
-
-    Fails if one delivery holds two different rows for a resultId.
-    """
+    """One row per non-NULL resultId from its latest delivery (feed columns + landed_at)."""
     cols = FEEDS["results"].feed_columns
     return upsert_latest(results.select(*cols, LANDED_AT), "resultId", LANDED_AT,
                          [c for c in cols if c != "resultId"])
 
 
+def conflicting_results(results: DataFrame) -> DataFrame:
+    """resultIds that one delivery holds with different rows, and how many."""
+    cols = FEEDS["results"].feed_columns
+    return conflicting_rows(results, "resultId", LANDED_AT, [c for c in cols if c != "resultId"])
+
+
 def latest_races(races: DataFrame) -> DataFrame:
     """One row per non-NULL raceId: latest landed_at, ties to the greatest values."""
     cols = FEEDS["races"].feed_columns
@@ -272,6 +275,10 @@ def run_results_upsert_latest(spark, d):
     return results_upsert_latest(_t(spark, d, "results"))
 
 
+def run_conflicting_results(spark, d):
+    return conflicting_results(_t(spark, d, "results"))
+
+
 def run_driver_season_standings(spark, d):
     return driver_season_standings(_t(spark, d, "results"), _t(spark, d, "races"))
 
@@ -367,6 +374,12 @@ _LATEST_SQL = "WITH " + _LATEST_CTES
 
 RESULTS_UPSERT_LATEST_SQL = _LATEST_SQL + "SELECT * FROM latest_results"
 
+CONFLICTING_RESULTS_SQL = """
+SELECT resultId, landed_at, count(*) AS versions
+FROM (SELECT DISTINCT * EXCLUDE (src_file) FROM results WHERE resultId IS NOT NULL)
+GROUP BY resultId, landed_at HAVING count(*) > 1
+"""
+
 DRIVER_SEASON_STANDINGS_SQL = _LATEST_SQL + r"""
 , per AS (SELECT season, driverId, sum(coalesce(points, 0.0)) AS points,
                  count(*) FILTER (WHERE classified AND positionOrder = 1) AS wins

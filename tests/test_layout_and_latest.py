@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators.latest import latest_per_key, upsert_latest
+from paddock.operators.latest import conflicting_rows, latest_per_key, upsert_latest
 from paddock.operators.layout import cluster_table, compact_table, max_files_per_key
 from paddock.operators.tables import Warehouse, data_files
 
@@ -58,21 +57,13 @@ def test_latest_per_key_and_ties(spark):
     assert got == [(1, "b", T[1]), (2, "y", T[1])]
 
 
-def test_upsert_latest_fails_on_conflicting_delivery(spark):
-    ok = spark.createDataFrame([(1, "a", T[0]), (1, "b", T[1]), (1, "b", T[1])],
-                               "k bigint, v string, at timestamp")
-    assert [tuple(r) for r in upsert_latest(ok, "k", "at").collect()] == [(1, "b", T[1])]
-    bad = spark.createDataFrame([(1, "a", T[0]), (1, "b", T[0])],
-                                "k bigint, v string, at timestamp")
-    with pytest.raises(Exception, match="ambiguous upsert"):
-        upsert_latest(bad, "k", "at").collect()
-
-
-def test_upsert_conflict_fails_even_when_only_counting(spark):
-    bad = spark.createDataFrame([(1, "a", T[0]), (1, "b", T[0])],
-                                "k bigint, v string, at timestamp")
-    with pytest.raises(Exception, match="ambiguous upsert"):
-        upsert_latest(bad, "k", "at").count()
+def test_greatest_row_of_a_delivery_wins_whole(spark):
+    rows = [(1, "a", 9, T[0]), (1, "b", 1, T[1]), (1, "b", None, T[1]), (1, "B", 7, T[1]), (2, None, 5, T[0]),
+            (2, " x", 1, T[0]), (None, "n", 1, T[2])]
+    df = spark.createDataFrame(rows + rows[:2], "k bigint, v string, n int, at timestamp")
+    assert sorted(tuple(r) for r in upsert_latest(df, "k", "at").collect()) == [(1, "b", 1, T[1]), (2, " x", 1, T[0])]
+    conflicts = sorted(tuple(r) for r in conflicting_rows(df, "k", "at").collect())
+    assert conflicts == [(1, T[1], 3), (2, T[0], 2)]
 
 
 def test_coverage_check_equals_brute_force(spark, workdir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from paddock.plans import reports as R
 
 CASES = [
     (R.run_results_upsert_latest, R.RESULTS_UPSERT_LATEST_SQL),
+    (R.run_conflicting_results, R.CONFLICTING_RESULTS_SQL),
     (R.run_driver_season_standings, R.DRIVER_SEASON_STANDINGS_SQL),
     (R.run_constructor_season_standings, R.CONSTRUCTOR_SEASON_STANDINGS_SQL),
     (R.run_race_winners, R.RACE_WINNERS_SQL),
@@ -36,6 +39,15 @@ def test_report_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql, job.__name__)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, data_dir, job, sql):
+    """Conflicting deliveries, nulls and repeated keys."""
+    odd = f"{data_dir}/odd"
+    if not os.path.exists(odd):
+        pytest.skip("no odd tables beside the others")
+    assert_same(job(spark, odd), duck(odd), sql, job.__name__)
+
+
 LAP_CASES = [
     (L.run_fastest_lap_per_race, L.FASTEST_LAP_PER_RACE_SQL),
     (L.run_circuit_lap_record, L.CIRCUIT_LAP_RECORD_SQL),
