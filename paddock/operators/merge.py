@@ -1,10 +1,11 @@
 """Merges and type-2 history without a transactional table format.
 
 A merge computes the table's next state as a DataFrame; the caller publishes it
-as a new table version (see ``operators.tables``). Three operators:
+as a new table version (see ``operators.tables``):
 
-* ``merge_upsert``: update matched rows, insert unmatched source rows, keep the
-  rest; ambiguous matches fail the job.
+* ``merge_when``: conditional updates, inserts and deletes, column by column;
+  ambiguous matches fail the job. ``merge_upsert`` is its plain form: update matched
+  rows, insert unmatched source rows, keep the rest.
 * ``scd2_expire_or_insert``: the history merge in its original form. A key with
   a current row has that row closed; any other key gets a new current row. It
   stores no successor for a changed key, and re-running it with unchanged input
@@ -13,7 +14,8 @@ as a new table version (see ``operators.tables``). Three operators:
   its current version closed and a successor opened at the same instant; an
   unchanged key is left alone. ``scd2_history`` replays every delivery in
   landing order in one pass (a window over each key's deliveries), which equals
-  applying ``scd2_apply`` once per delivery.
+  applying ``scd2_apply`` once per delivery. ``scd2_extend`` continues a stored history
+  with any number of later deliveries.
 
 Validity periods are half-open, ``[start_date, end_date)``; ``end_date`` is NULL
 for the current version.
@@ -22,9 +24,11 @@ for the current version.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 IS_CURRENT = "is_current"
 START = "start_date"
@@ -53,31 +57,66 @@ def _same(cols: list[str], left: str, right: str) -> Column:
     return cond
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert ``source`` into ``target`` on ``keys`` (same columns on both sides).
+@dataclass(frozen=True)
+class When:
+    """What happens to a row of a merge: new values per column, on a condition.
 
-    Matched target rows take the source row's values, unmatched source rows are
-    inserted and other target rows are kept. NULL keys never match. Several
-    source rows for one matched key make the update ambiguous: that is checked
-    first, by a grouped (map-side combined) count of source keys semi-joined to
-    the target, which returns at most one row, and the merge raises.
+    Both refer to the table's row as ``t`` and to the source's as ``s``, for example
+    ``F.col("s.points")``. Columns without a new value keep the table's; inserted rows get NULL
+    there. ``delete`` removes the row instead.
     """
-    cols = target.columns
-    src = source.select(*cols)
-    repeated = (src.where(_keys_present(keys)).groupBy(*keys).agg(F.count("*").alias("__n"))
+
+    values: dict[str, Column] = field(default_factory=dict)
+    condition: Column | None = None
+    delete: bool = False
+
+
+def merge_when(target: DataFrame, source: DataFrame, keys: list[str], matched: list[When] = (),
+               not_matched: list[When] = ()) -> DataFrame:
+    """Merge ``source`` into ``target`` on equal ``keys``; NULL keys never match.
+
+    The first ``matched`` clause whose condition holds decides on a matched row, and the
+    first such ``not_matched`` clause on a source row without a match. Rows that no clause
+    takes up stay as they are, in the source too. Several source rows for one matched key
+    would make the result depend on their order: that is checked first, by a grouped
+    (map-side combined) count of source keys semi-joined to the target, which returns at
+    most one row, and the merge raises.
+    """
+    repeated = (source.where(_keys_present(keys)).groupBy(*keys).agg(F.count("*").alias("__n"))
                 .where(F.col("__n") > 1).select(*keys))
     if target.select(*keys).join(repeated, keys, "left_semi").take(1):
         raise ValueError("ambiguous merge: several source rows match one target row")
     t = target.withColumn("__t", F.lit(True)).alias("t")
-    s = src.withColumn("__s", F.lit(True)).alias("s")
-    cond = None
+    s = source.withColumn("__s", F.lit(True)).alias("s")
+    cond = F.lit(True)
     for k in keys:
-        c = F.col(f"t.{k}") == F.col(f"s.{k}")
-        cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
-    out = [F.when(F.col("s.__s").isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-           for c in cols]
-    return joined.select(*out)
+        cond = cond & (F.col(f"t.{k}") == F.col(f"s.{k}"))
+    in_t, in_s = F.col("t.__t").isNotNull(), F.col("s.__s").isNotNull()
+    clauses = [(in_t & in_s, when) for when in matched] + [(~in_t, when) for when in not_matched]
+    chosen = F.when(in_t, -1)  # -1: stays; NULL: leaves
+    for number, (applies, when) in reversed(list(enumerate(clauses))):
+        holds = applies if when.condition is None else applies & F.coalesce(when.condition, F.lit(False))
+        chosen = F.when(holds, F.lit(None) if when.delete else number).otherwise(chosen)
+
+    def value(f: StructField) -> Column:
+        out = F.col(f"t.`{f.name}`")
+        for number, (_, when) in enumerate(clauses):
+            if f.name in when.values:
+                out = F.when(F.col("__clause") == number, when.values[f.name]).otherwise(out)
+        return out.cast(f.dataType).alias(f.name)
+
+    return (t.join(s, cond, "full_outer").withColumn("__clause", chosen)
+            .where(F.col("__clause").isNotNull()).select(*[value(f) for f in target.schema.fields]))
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Upsert ``source`` into ``target`` on ``keys`` (same columns on both sides).
+
+    Matched target rows take the source row's values, unmatched source rows are
+    inserted and other target rows are kept.
+    """
+    every = When({c: F.col(f"s.`{c}`") for c in target.columns})
+    return merge_when(target, source, keys, matched=[every], not_matched=[every])
 
 
 def scd2_expire_or_insert(target: DataFrame, source: DataFrame, keys: list[str],
@@ -191,3 +230,23 @@ def scd2_history(source: DataFrame, keys: list[str], tracked: list[str], deliver
         END: F.lead(delivered_at).over(w2),
     }).withColumn(IS_CURRENT, F.col(END).isNull())
     return out.select(*keys, *tracked, *carried, IS_CURRENT, START, END)
+
+
+def scd2_extend(history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
+                delivered_at: str, carried: list[str] | None = None) -> DataFrame:
+    """Continue a stored history with deliveries that are all newer than it.
+
+    The current version of each key that was delivered again is put before its new
+    deliveries and replayed with them; all other rows stay. The result equals
+    ``scd2_history`` over old and new deliveries together.
+    """
+    carried = carried or []
+    cols = history.columns
+    delivered = source.where(_keys_present(keys)).select(*keys).distinct()
+    current = F.coalesce(F.col(IS_CURRENT), F.lit(False))
+    open_versions = history.where(current).join(delivered, keys, "left_semi") \
+        .withColumn(delivered_at, F.col(START)).select(*keys, *tracked, *carried, delivered_at)
+    replayed = scd2_history(open_versions.unionByName(source.select(*open_versions.columns)),
+                            keys, tracked, delivered_at, carried)
+    kept = history.where(~current).unionByName(history.where(current).join(delivered, keys, "left_anti").select(*cols))
+    return kept.unionByName(replayed.select(*cols))

@@ -10,7 +10,11 @@ published after its first successful run.
 
 Layout: ``<root>/<layer>/<table>/v<NNNNNNNNNN>/`` with a ``_PUBLISHED`` marker
 that holds the schema as JSON. A ``_DROPPED`` marker in a newer version hides
-all older ones, which is how a table is dropped without deleting its files.
+all older ones, which is how a table is dropped without deleting its files. A job that
+continues from the last version says in ``_COVERED`` what that one was made from.
+
+Files are deleted only if the same ``Warehouse`` object has written them; what an earlier
+run left behind is reported, and whoever runs the job decides about it.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from pyspark.sql.types import StructType
 
 PUBLISHED = "_PUBLISHED"
 DROPPED = "_DROPPED"
+COVERED = "_COVERED"
+STREAM_LOG = "_spark_metadata"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -115,6 +121,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # -- locations -----------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -160,6 +167,53 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
+    def published_versions(self, layer: str, name: str) -> list[str]:
+        """Published version folders since the table was last dropped, oldest first."""
+        found = []
+        for version in self._versions(layer, name):
+            vdir = f"{self.table_dir(layer, name)}/{version}"
+            names = {n for n, _, _ in list_dir(self.spark, vdir)}
+            if DROPPED in names:
+                found = []
+            elif PUBLISHED in names:
+                found.append(vdir)
+        return found
+
+    # -- deleting ------------------------------------------------------
+    def claim(self, path: str) -> str:
+        """Note that this object is about to write a folder that does not exist yet."""
+        if not path_exists(self.spark, path):
+            self._written.add(path)
+        return path
+
+    def wrote(self, path: str) -> bool:
+        return path in self._written
+
+    def remove(self, path: str) -> bool:
+        """Delete a folder if this object has written it; whether it did."""
+        if not self.wrote(path):
+            return False
+        fs, jp = _jpath(self.spark, path)
+        fs.delete(jp, True)
+        self._written.discard(path)
+        return True
+
+    def expire_versions(self, layer: str, name: str, keep: int = 2) -> list[str]:
+        """Delete all but the last ``keep`` published versions; returns those it must leave.
+
+        Left are versions that another run has written (see ``remove``). The current version
+        and live stream sinks are never deleted.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to stay")
+        left = []
+        for vdir in self.published_versions(layer, name)[:-keep]:
+            if path_exists(self.spark, f"{vdir}/{STREAM_LOG}"):
+                continue
+            if not self.remove(vdir):
+                left.append(vdir)
+        return left
+
     # -- publishing ----------------------------------------------------
     def publish(self, version_dir: str, schema: StructType) -> None:
         write_text(self.spark, f"{version_dir}/{PUBLISHED}", schema.json())
@@ -176,7 +230,7 @@ class Warehouse:
         current = self.current_version(layer, name)
         if current is not None:
             return current
-        vdir = self.new_version(layer, name)
+        vdir = self.claim(self.new_version(layer, name))
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(vdir)
         self.publish(vdir, schema)
         return vdir
@@ -184,16 +238,17 @@ class Warehouse:
     def overwrite(self, df: DataFrame, layer: str, name: str, *,
                   partition_by: list[str] | None = None,
                   cluster_by: list[str] | None = None,
-                  num_files: int | None = None) -> str:
+                  num_files: int | None = None, covers: dict | None = None) -> str:
         """Replace the table's content with ``df`` as a new published version.
 
         ``partition_by`` lays rows out in one folder per value (use it for
         columns of bounded cardinality). ``cluster_by`` range-partitions and sorts
         by the columns instead, so each file covers its own key range and Parquet
         statistics let readers skip files; this is the layout for keys that
-        grow with the data. ``num_files`` fixes the number of output files.
+        grow with the data. ``num_files`` fixes the number of output files. ``covers`` says
+        what the new version was made from, for ``covered`` to return.
         """
-        vdir = self.new_version(layer, name)
+        vdir = self.claim(self.new_version(layer, name))
         out = df
         if cluster_by:
             if num_files:
@@ -204,18 +259,26 @@ class Warehouse:
         elif partition_by:
             if num_files:
                 out = out.repartition(num_files, *partition_by)
-            else:
-                out = out.repartition(*partition_by)
+            else:  # adaptive execution may split a value that is larger than others
+                out = out.hint("rebalance", *[F.col(c) for c in partition_by])
         elif num_files:
             out = out.repartition(num_files)
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(vdir)
+        if covers is not None:
+            write_text(self.spark, f"{vdir}/{COVERED}", json.dumps(covers))
         self.publish(vdir, df.schema)
         return vdir
 
     # -- reading -------------------------------------------------------
+    def covered(self, layer: str, name: str) -> dict | None:
+        """What the current version was made from, if it says so."""
+        current = self.current_version(layer, name)
+        text = read_text(self.spark, f"{current}/{COVERED}") if current else None
+        return json.loads(text) if text else None
+
     def read_version(self, vdir: str) -> DataFrame:
         text = read_text(self.spark, f"{vdir}/{PUBLISHED}")
         if text:
@@ -230,8 +293,18 @@ class Warehouse:
             raise FileNotFoundError(f"table {layer}.{name} does not exist under {self.root}")
         return self.read_version(vdir)
 
-    def register_view(self, layer: str, name: str) -> str:
-        """Expose the current version as a temporary view ``<layer>_<name>``."""
-        view = f"{layer}_{name}"
-        self.read(layer, name).createOrReplaceTempView(view)
-        return view
+    def register_views(self, tables: dict[str, list[str]] | None = None) -> list[str]:
+        """Let SQL name the current versions as ``<layer>_<table>``; returns these names.
+
+        ``tables`` lists tables by layer; by default all published ones are registered.
+        """
+        if tables is None:
+            layers = [n for n, is_dir, _ in list_dir(self.spark, self.root) if is_dir and not n.startswith("_")]
+            tables = {layer: [n for n, is_dir, _ in list_dir(self.spark, f"{self.root}/{layer}")
+                              if is_dir and self.exists(layer, n)] for layer in layers}
+        views = []
+        for layer, names in tables.items():
+            for name in names:
+                views.append(f"{layer}_{name}")
+                self.read(layer, name).createOrReplaceTempView(f"`{views[-1]}`")
+        return views

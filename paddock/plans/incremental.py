@@ -14,18 +14,15 @@ version, so readers never see a half-written table.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import Warehouse, read_text, write_text
+from paddock.operators.tables import Warehouse
 from paddock.plans import gold as G
 from paddock.plans import silver as S
 from paddock.streaming.ingest import INGESTION_DATE, ingest_feeds, read_bronze
 
 TABLE = "driver_performance"
-COVERED = "_COVERED"
 
 
 def touched_seasons(results_new, races_new, races_all):
@@ -54,8 +51,7 @@ def refresh_driver_performance(spark: SparkSession, wh: Warehouse, landing_root:
     bronze = {feed: read_bronze(wh, feed) for feed in ("results", "races")}
     newest = {feed: _newest(rows) for feed, rows in bronze.items()}
     current = wh.current_version(G.GOLD, TABLE)
-    mark = read_text(spark, f"{current}/{COVERED}") if current else None
-    covered = json.loads(mark) if mark else None
+    covered = wh.covered(G.GOLD, TABLE)
     if covered == newest:
         return []
     for feed, rows in bronze.items():
@@ -68,8 +64,7 @@ def refresh_driver_performance(spark: SparkSession, wh: Warehouse, landing_root:
         seasons = [r[0] for r in touched_seasons(new["results"], new["races"], bronze["races"]).collect()]
         kept = wh.read_version(current).where(~F.col("season").isin(seasons))
         table = kept.unionByName(G.driver_performance(results, races.where(F.col("race_year").isin(seasons))))
-    version = wh.overwrite(table, G.GOLD, TABLE)
-    write_text(spark, f"{version}/{COVERED}", json.dumps(newest))
+    version = wh.overwrite(table, G.GOLD, TABLE, covers=newest)
     if covered is None:
         seasons = [r[0] for r in wh.read_version(version).select("season").distinct().collect()]
     return seasons

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import classified, lap_time_ms, race_date
 from paddock.operators.latest import conflicting_rows, latest_per_key, upsert_latest
+from paddock.operators.tables import Warehouse
+from paddock.session import new_run_dir
 from paddock.sources.feeds import FEEDS, LANDED_AT
 from paddock.sources.tables import read_feed_table
 
@@ -550,21 +552,25 @@ def results_for_export(results: DataFrame, races: DataFrame) -> DataFrame:
     return latest_results(results).join(seasons, "raceId", "left_outer").select(*cols, "season")
 
 
-def export_results_by_season(results: DataFrame, races: DataFrame, wh) -> DataFrame:
-    """Write latest results as Parquet files laid out one folder per season.
+def export_results_by_season(results: DataFrame, races: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write latest results as Parquet files to ``<root>/export/results_by_season``.
 
-    The export is a new version of ``export.results_by_season`` in warehouse
-    ``wh``: readers switch to it as a whole once it is published, and results of
-    unknown races land in the NULL-season folder. Returns the rows read back.
+    Outside readers find one subfolder per season there, and results of unknown races in
+    that of the null season. A further export with the same ``wh`` replaces the whole
+    content. A folder that another run has written is left alone: the export then fails.
+    Returns the rows read back.
     """
-    wh.overwrite(results_for_export(results, races), "export", "results_by_season",
-                 partition_by=["season"])
-    return wh.read("export", "results_by_season")
+    path = wh.claim(wh.table_dir("export", "results_by_season"))
+    if not wh.wrote(path):
+        raise FileExistsError(f"{path} was written by another run; move it away first")
+    rows = results_for_export(results, races)
+    # Rebalancing lets a season that is larger than others take several tasks.
+    (rows.hint("rebalance", F.col("season")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("season").parquet(path))
+    return results.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def run_export_results_by_season(spark, d, warehouse_root: str | None = None):
-    from paddock.operators.tables import Warehouse
-    from paddock.session import new_run_dir
     wh = Warehouse(spark, warehouse_root or new_run_dir(spark, "export"))
     return export_results_by_season(_t(spark, d, "results"), _t(spark, d, "races"), wh)
 

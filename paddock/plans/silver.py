@@ -5,10 +5,11 @@ table version. Audit columns never decide whether two rows are the same record:
 repeats are rows equal in every column but ``ingestion_date``, and the earliest
 stamp is kept, so a record delivered again in a later file counts once.
 
-Dimensions (drivers, circuits, constructors) keep type-2 history. The default
-job replays every delivery in landing order (``scd2_history``); the original
-first-run merge (close matched current rows, insert the rest) is kept as
-``*_dimension_merge`` for comparison.
+Dimensions (drivers, circuits, constructors) keep type-2 history. Each run merges the
+deliveries that are new since the last one into the stored history
+(``merge_new_deliveries``), which equals replaying every delivery in landing order. The
+original first-run merge (close matched current rows, insert the rest) is kept as
+``dimension_merge`` for comparison.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from paddock.operators.cleaning import (distinct_keep_earliest, drop_null_all, drop_null_any,
                                         replace_marker)
-from paddock.operators.merge import scd2_expire_or_insert, scd2_history
+from paddock.operators.merge import scd2_expire_or_insert, scd2_extend, scd2_history
 from paddock.operators.tables import Warehouse
 from paddock.sources.files import LANDED_AT_COL
 from paddock.sources.rescue import RESCUED
@@ -155,12 +156,16 @@ def _shape(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def dimension_merge(wh: Warehouse, dim: Dimension, bronze: DataFrame, as_of) -> DataFrame:
+def dimension_merge(wh: Warehouse, dim: Dimension, bronze: DataFrame, as_of,
+                    recreate: bool = False) -> DataFrame:
     """One run of the original merge into the dimension's history table.
 
     Creates the table empty if absent, merges the cleaned bronze rows at
-    ``as_of`` and publishes the result as the table's next version.
+    ``as_of`` and publishes the result as the table's next version. ``recreate`` drops a
+    table that is there, so the merge starts from an empty one.
     """
+    if recreate:
+        wh.drop(SILVER, dim.table)
     wh.create_if_absent(SILVER, dim.table, dim.schema)
     target = wh.read(SILVER, dim.table)
     source = dim.source(bronze).drop(LANDED_AT_COL)
@@ -181,13 +186,59 @@ def dimension_history(dim: Dimension, bronze_with_lineage: DataFrame,
     ``bronze_with_lineage`` must carry the delivery time of each row (by default
     the landing time of its file).
     """
-    source = dim.source(bronze_with_lineage)
-    source = source.withColumns({f.name: F.col(f.name).cast(f.dataType)
-                                 for f in dim.schema.fields if f.name in source.columns})
-    hist = scd2_history(source, [dim.key], list(dim.tracked), delivered_at, carried=[STAMP])
+    hist = scd2_history(_deliveries(dim, bronze_with_lineage), [dim.key], list(dim.tracked), delivered_at,
+                        carried=[STAMP])
     return _shape(hist, dim.schema)
 
 
+def _deliveries(dim: Dimension, bronze: DataFrame) -> DataFrame:
+    """Cleaned rows of a dimension's feed in the types of its history table."""
+    source = dim.source(bronze)
+    return source.withColumns({f.name: F.col(f.name).cast(f.dataType)
+                               for f in dim.schema.fields if f.name in source.columns})
+
+
+@dataclass(frozen=True)
+class MergeRun:
+    """What one run changed: versions opened and closed by its files, and those now current."""
+
+    opened: int
+    closed: int
+    current_versions: int
+
+
+def merge_new_deliveries(wh: Warehouse, dim: Dimension, bronze: DataFrame) -> MergeRun:
+    """Merge what was ingested since the last run into a dimension's stored history.
+
+    ``bronze`` is the feed's raw table with its landing times. The history says how far it
+    has read it. New deliveries continue the current versions of their keys only. A file
+    may turn up late, with a landing time that the history has passed: its keys are
+    replayed from all their deliveries, so the order of arrival does not matter. Nothing
+    is published if there is nothing new.
+    """
+    newest = bronze.agg(F.max(F.unix_micros(STAMP)), F.max(F.unix_micros(LANDED_AT_COL))).first()
+    covers = {"ingested": newest[0] or 0, "landed": newest[1] or 0}
+    covered = wh.covered(SILVER, dim.table)
+    new = bronze.where(F.unix_micros(STAMP) > covered["ingested"]) if covered else bronze
+    if covered is None:
+        wh.overwrite(dimension_history(dim, bronze), SILVER, dim.table, covers=covers)
+    elif covered["ingested"] != covers["ingested"]:
+        history, source = wh.read(SILVER, dim.table), _deliveries(dim, new)
+        late = source.where(F.unix_micros(LANDED_AT_COL) <= covered["landed"]).select(dim.key).distinct()
+        replayed = None
+        if not late.isEmpty():
+            replayed = dimension_history(dim, bronze.join(late, dim.key, "left_semi"))
+            history, source = (df.join(late, dim.key, "left_anti").select(*df.columns) for df in (history, source))
+        merged = _shape(scd2_extend(history, source, [dim.key], list(dim.tracked), LANDED_AT_COL, [STAMP]), dim.schema)
+        wh.overwrite(merged if replayed is None else merged.unionByName(replayed), SILVER, dim.table,
+                     covers={name: max(covers[name], covered[name]) for name in covers})
+    landings = new.select(F.col(LANDED_AT_COL).alias("at")).distinct()
+    history = wh.read(SILVER, dim.table)
+    return MergeRun(history.join(landings, F.col("start_date") == F.col("at"), "left_semi").count(),
+                    history.join(landings, F.col("end_date") == F.col("at"), "left_semi").count(),
+                    history.where("is_current").count())
+
+
 def write_snapshot(wh: Warehouse, name: str, bronze: DataFrame) -> DataFrame:
     """Rebuild one silver snapshot from its bronze table and publish it."""
     _, rule, layout = SNAPSHOTS[name]

@@ -1,8 +1,8 @@
 """End-to-end runs of the warehouse: raw -> bronze -> silver -> gold -> maintenance.
 
 Each stage waits for the previous one and any failure stops the run. Every
-stage is repeatable: ingestion takes only files not yet ingested, snapshots and
-dimension histories are recomputed from all of bronze, and gold tables are
+stage is repeatable: ingestion takes only files not yet ingested, snapshots are
+recomputed from all of bronze, histories take what is new to them, and gold tables are
 recomputed from silver, so a second run with no new files leaves every table's
 rows unchanged.
 """
@@ -19,14 +19,16 @@ from paddock.operators.tables import Warehouse
 from paddock.plans import gold as G
 from paddock.plans import silver as S
 from paddock.sources.feeds import FEEDS
-from paddock.streaming.ingest import BRONZE, ingest_feeds, read_bronze
+from paddock.streaming.ingest import BRONZE, bronze_or_empty, ingest_feeds
 
 COUNTS = StructType([StructField("table_name", StringType(), False),
                      StructField("rows", LongType(), False)])
 
 
 def refresh_silver(wh: Warehouse, bronze: Warehouse | None = None) -> dict[str, int]:
-    """Rebuild the five snapshots and the three dimension histories from bronze.
+    """Rebuild the five snapshots and merge new deliveries into the three histories.
+
+    Tables of feeds that have not landed yet are written empty.
 
     ``bronze`` is the warehouse holding the bronze tables, by default ``wh``.
     """
@@ -34,12 +36,11 @@ def refresh_silver(wh: Warehouse, bronze: Warehouse | None = None) -> dict[str,
 
     def snapshot(name: str) -> int:
         feed = S.SNAPSHOTS[name][0]
-        return S.write_snapshot(wh, name, read_bronze(src, feed)).count()
+        return S.write_snapshot(wh, name, bronze_or_empty(src, feed)).count()
 
     def history(name: str) -> int:
         dim = S.DIMENSIONS[name]
-        wh.overwrite(S.dimension_history(dim, read_bronze(src, dim.feed, lineage=True)),
-                     S.SILVER, name)
+        S.merge_new_deliveries(wh, dim, bronze_or_empty(src, dim.feed, lineage=True))
         return wh.read(S.SILVER, name).count()
 
     # The eight tables are independent: their jobs are submitted side by side.
@@ -53,19 +54,19 @@ def _run_side_by_side(tasks) -> dict[str, int]:
         return {name: f.result() for name, f in futures.items()}
 
 
+# What each report is computed from.
+GOLD_SOURCES = {
+    "consolidated_race_data": (G.consolidated_race_data, ("pitstop", "laptimes", "qualifying")),
+    "driver_performance": (G.driver_performance, ("results", "races")),
+    "constructor_standings": (G.constructor_standings, ("results", "races")),
+    "circuit_insights": (G.circuit_insights, ("pitstop", "laptimes", "results", "races")),
+}
+
+
 def build_gold(wh: Warehouse) -> dict[str, DataFrame]:
     """The four report DataFrames computed from the current silver tables."""
-    pit = wh.read(S.SILVER, "pitstop")
-    laps = wh.read(S.SILVER, "laptimes")
-    quali = wh.read(S.SILVER, "qualifying")
-    races = wh.read(S.SILVER, "races")
-    results = wh.read(S.SILVER, "results")
-    return {
-        "consolidated_race_data": G.consolidated_race_data(pit, laps, quali),
-        "driver_performance": G.driver_performance(results, races),
-        "constructor_standings": G.constructor_standings(results, races),
-        "circuit_insights": G.circuit_insights(pit, laps, results, races),
-    }
+    return {name: build(*[wh.read(S.SILVER, source) for source in sources])
+            for name, (build, sources) in GOLD_SOURCES.items()}
 
 
 def refresh_gold(wh: Warehouse, maintain: bool = True) -> dict[str, int]:
@@ -73,9 +74,8 @@ def refresh_gold(wh: Warehouse, maintain: bool = True) -> dict[str, int]:
     frames = build_gold(wh)
 
     def write(name: str) -> int:
-        layer = S.SILVER if name == "consolidated_race_data" else G.GOLD
-        wh.overwrite(frames[name], layer, name)
-        return wh.read(layer, name).count()
+        wh.overwrite(frames[name], layer_of(name), name)
+        return wh.read(layer_of(name), name).count()
 
     counts = _run_side_by_side([(n, write) for n in frames])
     if maintain:
@@ -89,16 +89,29 @@ def refresh_gold(wh: Warehouse, maintain: bool = True) -> dict[str, int]:
     return counts
 
 
+def layer_of(table: str) -> str:
+    """The layer in which a refresh stores a table."""
+    return G.GOLD if table in G.GOLD_TABLES else S.SILVER
+
+
+def expire_old_versions(wh: Warehouse, keep: int = 2) -> dict[str, list[str]]:
+    """Delete old versions of all cleaned and report tables; per table, those that had to stay.
+
+    See ``Warehouse.expire_versions`` for which these are.
+    """
+    return {name: wh.expire_versions(layer_of(name), name, keep)
+            for name in [*S.SNAPSHOTS, *S.DIMENSIONS, *GOLD_SOURCES]}
+
+
 def run_warehouse(spark: SparkSession, wh: Warehouse, landing_root: str) -> DataFrame:
     """Land-to-gold run: ingest all feeds, clean, build histories, write and maintain gold.
 
     Returns one row per written table, qualified by layer, with its row count.
     """
     ingest_feeds(spark, wh, landing_root)
-    counts = {f"{BRONZE}.{feed}": read_bronze(wh, feed).count() for feed in FEEDS}
+    counts = {f"{BRONZE}.{feed}": bronze_or_empty(wh, feed).count() for feed in FEEDS}
     counts.update({f"{S.SILVER}.{k}": v for k, v in refresh_silver(wh).items()})
     gold_counts = refresh_gold(wh)
     for name, n in gold_counts.items():
-        layer = S.SILVER if name == "consolidated_race_data" else G.GOLD
-        counts[f"{layer}.{name}"] = n
+        counts[f"{layer_of(name)}.{name}"] = n
     return spark.createDataFrame(sorted(counts.items()), COUNTS)

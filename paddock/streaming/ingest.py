@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from paddock.operators.tables import Warehouse, has_files, write_text
+from paddock.operators.layout import LayoutResult, compact_table
+from paddock.operators.tables import Warehouse, has_files, path_exists, write_text
 from paddock.sources.feeds import FEEDS, FeedSpec
 from paddock.sources.files import LANDED_AT_COL, SOURCE_FILE_COL, read_feed
 from paddock.sources.rescue import RESCUED
-from paddock.sources.schema import load_or_infer_schema
+from paddock.sources.schema import apply_hints, load_or_infer_schema
 
 BRONZE = "bronze"
+COMPACTED = "bronze_compacted"
+BATCHES = "_BATCHES"  # marks a bronze version that a routing job fills instead of a stream sink
 INGESTION_DATE = "ingestion_date"
 DEFAULT_MAX_FILES = 1000
 
@@ -85,9 +88,11 @@ def prepare_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec,
     vdir = wh.latest_version(BRONZE, spec.name) or wh.new_version(BRONZE, spec.name)
     if not has_files(spark, landing_path):
         return None
+    if path_exists(spark, f"{vdir}/{BATCHES}"):
+        raise ValueError(f"bronze table {spec.name} is filled by a routing job")
     version = vdir.rsplit("/", 1)[1]
-    checkpoint = wh.checkpoint_dir(BRONZE, spec.name, version)
-    schema_dir = f"{wh.schema_dir(spec.name)}/{version}"
+    checkpoint = wh.claim(wh.checkpoint_dir(BRONZE, spec.name, version))
+    schema_dir = wh.claim(f"{wh.schema_dir(spec.name)}/{version}")
     schema, inferred = load_or_infer_schema(spark, spec, landing_path, schema_dir)
     return FeedRun(spec.name, vdir, checkpoint, schema, inferred)
 
@@ -151,8 +156,15 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landing_root: str,
         futures = [(n, pool.submit(prepare_feed, spark, wh, FEEDS[n], f"{landing_root}/{n}"))
                    for n in names]
         prepared = [(n, f.result()) for n, f in futures]
-    runs = [launch(spark, FEEDS[n], run, f"{landing_root}/{n}", max_files=max_files)
-            for n, run in prepared if run is not None]
+    runs = [run for _, run in prepared if run is not None]
+    try:
+        for run in runs:
+            launch(spark, FEEDS[run.feed], run, f"{landing_root}/{run.feed}", max_files=max_files)
+    except Exception:
+        for run in runs:
+            if run.query is not None:
+                run.query.stop()
+        raise
     await_runs(wh, runs)
     return runs
 
@@ -162,9 +174,15 @@ def full_reload(spark: SparkSession, wh: Warehouse, feed: str, landing_path: str
     """Forget a feed's ingestion and ingest every landed file again.
 
     The bronze table is dropped and written to a new location with a new
-    checkpoint and a freshly inferred schema. Files of the old version are left
-    in place; they are no longer part of the table.
+    checkpoint and a freshly inferred schema. The old checkpoint and schema are deleted if
+    ``wh`` has written them; those of an earlier run stay behind unused, as do the old
+    version's files.
     """
+    old = wh.latest_version(BRONZE, feed)
+    if old is not None:
+        version = old.rsplit("/", 1)[1]
+        wh.remove(wh.checkpoint_dir(BRONZE, feed, version))
+        wh.remove(f"{wh.schema_dir(feed)}/{version}")
     wh.drop(BRONZE, feed)
     vdir = wh.new_version(BRONZE, feed)
     write_text(spark, f"{vdir}/_STARTED", "")
@@ -173,15 +191,44 @@ def full_reload(spark: SparkSession, wh: Warehouse, feed: str, landing_path: str
     return run
 
 
-def read_bronze(wh: Warehouse, feed: str, lineage: bool = False) -> DataFrame:
-    """The bronze table of a feed; with ``lineage`` also its source file and landing time."""
+def read_bronze(wh: Warehouse, feed: str, lineage: bool = False, compacted: bool = False) -> DataFrame:
+    """The bronze table of a feed; with ``lineage`` also its source file and landing time.
+
+    With ``compacted`` its rows come from the compacted copy, and only those ingested since
+    from the stream's small files.
+    """
     vdir = wh.current_version(BRONZE, feed)
     if vdir is None:
         raise FileNotFoundError(f"bronze table {feed} does not exist")
     df = wh.read_version(vdir)
+    covered = wh.covered(COMPACTED, feed) if compacted else None
+    if covered is not None and covered["version"] == vdir.rsplit("/", 1)[1]:
+        since = df.where(F.unix_micros(INGESTION_DATE) > covered["ingested"])
+        df = wh.read(COMPACTED, feed).unionByName(since)
+    return df if lineage else df.select(*bronze_columns(df))
+
+
+def bronze_or_empty(wh: Warehouse, feed: str, lineage: bool = False) -> DataFrame:
+    """The bronze table, or one without rows for a feed of which nothing has landed yet."""
+    if wh.exists(BRONZE, feed):
+        return read_bronze(wh, feed, lineage)
+    spec = FEEDS[feed]
+    fields = apply_hints(spec.raw_struct, spec.hints).fields + StructType.fromDDL(
+        f"{RESCUED} string, {SOURCE_FILE_COL} string, {LANDED_AT_COL} timestamp").fields
+    df = to_bronze(wh.spark.createDataFrame([], StructType(fields)), spec)
     return df if lineage else df.select(*bronze_columns(df))
 
 
+def compact_bronze(wh: Warehouse, feed: str) -> LayoutResult:
+    """Copy a feed's bronze table into few large files, as a new version of ``bronze_compacted``.
+
+    The live sink and its checkpoint are only read, so ingestion goes on as before.
+    """
+    version = (wh.current_version(BRONZE, feed) or "").rsplit("/", 1)[-1]
+    return compact_table(wh, BRONZE, feed, into=COMPACTED, covers=lambda rows: {
+        "version": version, "ingested": rows.agg(F.max(F.unix_micros(INGESTION_DATE))).first()[0] or 0})
+
+
 def stored_schema(wh: Warehouse, feed: str) -> StructType | None:
     """The schema the current bronze version of ``feed`` was ingested with."""
     from paddock.sources.schema import load_schema

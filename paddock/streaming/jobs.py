@@ -14,20 +14,22 @@ each batch lands exactly once:
   (``read_upserts``);
 * de-duplicated records are append-only: each batch holds only the records first
   seen in it;
-* routed lap rows go to a main and a quarantine folder, each row to one of them.
+* routed lap rows go to the bronze lap table or to quarantine, each row to one of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.operators.latest import latest_per_key
-from paddock.operators.tables import Warehouse, path_exists
+from paddock.operators.tables import STREAM_LOG, Warehouse, path_exists, write_text
 from paddock.plans.profile import lateness_days, race_dates
 from paddock.sources.feeds import FEEDS, LANDED_AT, SOURCE_FILE
-from paddock.sources.files import LANDED_AT_COL, SOURCE_FILE_COL, read_raw_feed
+from paddock.sources.files import LANDED_AT_COL, SOURCE_FILE_COL, read_feed, read_raw_feed
+from paddock.sources.rescue import RESCUED
+from paddock.streaming.ingest import BATCHES, BRONZE, to_bronze
 
 STREAMS = "streams"
 BATCH = "batch_id"
@@ -193,35 +195,58 @@ LATE_LAPS = FEEDS["lap_times"].raw_schema + ", src_file string, landed_at timest
 
 def route_late_laps(spark: SparkSession, wh: Warehouse, landing_path: str, races: DataFrame,
                     max_days: int = 30) -> DataFrame:
-    """Send lap rows landing over ``max_days`` after their race (or for an unknown
-    race date) to a quarantine folder and all others to the main folder.
+    """Keep late lap rows out of the bronze lap table.
+
+    Rows landing over ``max_days`` after their race, or for an unknown race date, go to the
+    quarantine table, which is returned; all others go to bronze ``lap_times`` in its usual
+    layout. This job then fills that table in place of the plain ingestion.
 
     ``races`` is a static table. Its race dates (one row per race) are written
     once as a small table before the stream starts, so micro-batches join to
-    that table instead of aggregating the races again. Each micro-batch writes
-    both outputs under its batch id, so a replayed batch replaces its own files
-    and every row lands in exactly one output.
+    that table instead of aggregating the races again. Each micro-batch is computed once and
+    written to both tables under its batch id, so a replayed batch replaces its own files
+    and every row lands in exactly one table.
     """
     wh.overwrite(race_dates(races), STREAMS, "race_dates")
     dates = wh.read(STREAMS, "race_dates")
-    laps = feed_stream(spark, "lap_times", landing_path)
+    bronze = wh.latest_version(BRONZE, "lap_times") or wh.new_version(BRONZE, "lap_times")
+    if path_exists(spark, f"{bronze}/{STREAM_LOG}"):
+        raise ValueError("bronze lap_times is filled by the plain ingestion")
+    write_text(spark, f"{bronze}/{BATCHES}", "")
+    spec = FEEDS["lap_times"]
+    laps = read_feed(spark, spec, landing_path, spec.raw_struct, streaming=True, max_files=DEFAULT_MAX_FILES)
     scored = laps.join(dates, "raceId", "left_outer").withColumn(
-        "lateness_days", lateness_days().cast("int"))
-    base = wh.table_dir(STREAMS, "lap_routing")
+        "lateness_days", lateness_days(LANDED_AT_COL).cast("int"))
+    quarantine = f"{wh.table_dir(STREAMS, 'late_laps')}"
     schema = StructType.fromDDL(LATE_LAPS)
     cols = [f.name for f in schema.fields]
+    typed = StructType.fromDDL(spec.fixed_schema)
+    on_time_rows = to_bronze(spark.createDataFrame([], laps.schema).select(*_as_bronze(typed)), spec)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         late = F.col("lateness_days").isNull() | (F.col("lateness_days") > max_days)
-        batch = batch.select(*cols)
-        batch.where(late).write.mode("overwrite").parquet(f"{base}/quarantine/{BATCH}={batch_id}")
-        batch.where(~late).write.mode("overwrite").parquet(f"{base}/main/{BATCH}={batch_id}")
+        batch = batch.persist()
+        try:
+            batch.where(late).withColumnsRenamed({SOURCE_FILE_COL: SOURCE_FILE, LANDED_AT_COL: LANDED_AT}) \
+                .select(*cols).write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch_id}")
+            to_bronze(batch.where(~late).select(*_as_bronze(typed)), spec) \
+                .write.mode("overwrite").parquet(f"{bronze}/{BATCH}={batch_id}")
+        finally:
+            batch.unpersist()
 
     q = (scored.writeStream.queryName("lap_routing")
          .option("checkpointLocation", wh.checkpoint_dir(STREAMS, "lap_routing", "sink"))
          .foreachBatch(route).trigger(availableNow=True).start())
     _await(q)
-    path = f"{base}/quarantine"
-    if not path_exists(spark, path):
+    if not path_exists(spark, quarantine):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    wh.publish(bronze, on_time_rows.schema)
+    return spark.read.schema(schema).parquet(quarantine).select(*cols)
+
+
+def _as_bronze(typed: StructType) -> list[Column]:
+    """Lap rows in the bronze table's types; an id too large for them is rescued as text."""
+    lost = F.to_json(F.struct(*[F.when(F.col(f.name).try_cast(f.dataType).isNull(), F.col(f.name).cast("string"))
+                                .alias(f.name) for f in typed.fields]))
+    return [*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in typed.fields],
+            F.coalesce(F.col(RESCUED), F.nullif(lost, F.lit("{}"))).alias(RESCUED), SOURCE_FILE_COL, LANDED_AT_COL]
