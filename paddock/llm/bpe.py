@@ -22,7 +22,7 @@ import codecs
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +37,17 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_STATES = 200_000
-MAX_PAIRS = 500_000
-MAX_WORDS = 130_000
+PAIR_SLOTS = 262_139  # a prime number
+MAX_WORDS = 160_000
 MAX_WORD_LENGTH = 64  # longer ones are not worth remembering
 PUNCTUATION = ".,;:!?"
 DECODE_BLOCK = 65_536  # tokens
 ENCODE_BLOCK = 65_536  # bytes of one piece after which final tokens are written out
 ROWS_PER_BATCH = 256
 
-BEGUN = -1
-Begun = tuple[int, bytes]  # last token before it, its bytes so far
-
+# How numbers are packed.
+START_BITS, STATE_BITS = 24, 40
+START_MASK, STATE_MASK = (1 << START_BITS) - 1, (1 << STATE_BITS) - 1
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes to rank, from a file with one ``base64 rank`` pair per line."""
@@ -67,60 +67,69 @@ def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Transducer:
-    """The merges as a transducer whose states are built on demand."""
+    """The merges as a transducer whose states are built on demand.
+
+    A state is a multiple of 256, so that adding a byte gives the key of a move. It stands
+    for the tokens that may have begun: of each the token before it and its bytes so far,
+    packed into one number.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
-        prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.prefixes = {prefix: prefix for prefix in prefixes}  # states share these objects
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.starts = [b"", *{token[:i] for token in ranks for i in range(1, len(token))}]
+        self.numbers = {start: number for number, start in enumerate(self.starts)}
+        self.fits = array("q", bytes(8 * PAIR_SLOTS))
         self._reset()
 
     def _reset(self) -> None:
-        # A state maps each byte seen in it to the next state and the token that ends
-        # there; under BEGUN it has the tokens that may have begun.
-        self.start: dict = {BEGUN: ((-1, b""),)}
-        self.states: dict[tuple[Begun, ...], tuple[dict, int]] = {}
-        self.begun: dict[Begun, Begun] = {}
+        first = array("q", [-1 << START_BITS]).tobytes()
+        self.begun = [first]  # of every state
+        self.states = {first: 0}
+        self.moves: dict[int, int] = {}  # state + byte to next state and the token that ends there
 
     def _neighbours(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens side by side."""
         if left < 0:
             return True
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= MAX_PAIRS:
-                self.fits.clear()
-            known = self.fits[left, right] = \
-                merge(self.tokens[left] + self.tokens[right], self.ranks) == [left, right]
-        return known
-
-    def _step(self, state: dict, byte: int) -> tuple[dict, int]:
-        """Next state, and the token that ends with this byte."""
-        following: list[Begun] = []
+        pair = (left + 1) << 31 | right
+        slot = pair % PAIR_SLOTS
+        known = self.fits[slot]
+        if known >> 1 != pair:  # a slot holds the last pair that fell into it
+            fit = merge(self.tokens[left] + self.tokens[right], self.ranks) == [left, right]
+            self.fits[slot] = known = pair << 1 | fit
+        return bool(known & 1)
+
+    def _step(self, state: int, byte: int) -> int:
+        """Next state, and above its bits the token that ends with this byte."""
+        following = array("q")
         ended = -1
         last = bytes((byte,))
-        for before, begun in state[BEGUN]:
-            begun += last
+        for packed in array("q", self.begun[state >> 8]):
+            before = packed >> START_BITS
+            begun = self.starts[packed & START_MASK] + last
             if ended < 0:
                 token = self.ranks.get(begun)
                 if token is not None and self._neighbours(before, token):
                     ended = token
-            prefix = self.prefixes.get(begun)
-            if prefix is not None:
-                following.append(self.begun.setdefault((before, prefix), (before, prefix)))
-        following.append(self.begun.setdefault((ended, b""), (ended, b"")))
-        key = tuple(following)
-        state[byte] = known = self.states.setdefault(key, ({BEGUN: key}, ended))
-        return known
-
-    def _final(self, state: dict, ended: list[int]) -> int:
+            number = self.numbers.get(begun)
+            if number is not None:
+                following.append(before << START_BITS | number)
+        following.append(ended << START_BITS)
+        key = following.tobytes()
+        reached = self.states.get(key)
+        if reached is None:
+            reached = self.states[key] = len(self.begun) << 8
+            self.begun.append(key)
+        self.moves[state + byte] = move = ended << STATE_BITS | reached
+        return move
+
+    def _final(self, state: int, ended: list[int]) -> int:
         """Where the paths of all tokens still begun part; what is before it is final."""
         if len(ended) < ENCODE_BLOCK:
             return len(ended)  # the input ends here, and so do all tokens
-        starts = {len(ended) - len(begun) for _, begun in state[BEGUN]}
+        starts = {len(ended) - len(self.starts[packed & START_MASK]) for packed in array("q", self.begun[state >> 8])}
         while len(starts) > 1:
             furthest = max(starts)
             starts.remove(furthest)
@@ -137,19 +146,20 @@ class Transducer:
 
     def encode(self, data: bytes) -> list[int]:
         """Tokens of one piece."""
-        if len(self.states) > MAX_STATES:
+        if len(self.begun) > MAX_STATES:
             self._reset()
         out: list[int] = []
         ended: list[int] = []  # token that ends at each byte not yet written out
         end = ended.append
-        state = self.start
+        known = self.moves.get
+        state = 0
         for start in range(0, len(data), ENCODE_BLOCK):
             for byte in data[start:start + ENCODE_BLOCK]:
-                known = state.get(byte)
-                if known is None:
-                    known = self._step(state, byte)
-                state, token = known
-                end(token)
+                move = known(state + byte)
+                if move is None:
+                    move = self._step(state, byte)
+                state = move & STATE_MASK
+                end(move >> STATE_BITS)
             final = self._final(state, ended)
             out += self._path(ended, final)
             del ended[:final]
@@ -166,7 +176,6 @@ class Words(dict):
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
-        self.older: dict[str, bytes] = {}  # what was known when it was last full
         self.marks = {mark: encode(mark) for mark in PUNCTUATION}
 
     def __missing__(self, word: str) -> bytes:
@@ -174,11 +183,11 @@ class Words(dict):
             raise SpaceRun
         if word[-1] in PUNCTUATION and word[-2:-1].isalpha():  # always a piece of its own
             return self[word[:-1]] + self.marks[word[-1]]
-        tokens = self.older.get(word) or self.encode(" " + word)
+        tokens = self.encode(" " + word)
         if len(word) <= MAX_WORD_LENGTH:
             if len(self) >= MAX_WORDS:
-                self.older = dict(self)
-                self.clear()
+                for old in list(islice(self, MAX_WORDS // 2)):
+                    del self[old]
             self[word] = tokens
         return tokens
 
@@ -234,18 +243,21 @@ def _worker_tokenizer(shared) -> Tokenizer:
 
 
 def _with_column(batch: pa.RecordBatch, drop: str, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [field for field in batch.schema.names if field != drop]
+    kept = [field for field in batch.schema.names if field not in (drop, name)]
     return pa.RecordBatch.from_arrays([batch.column(field) for field in kept] + [values], [*kept, name])
 
 
 def _schema(df: DataFrame, drop: str, name: str, kind: str) -> str:
     fields = [f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}"
-              for field in df.schema if field.name != drop]
+              for field in df.schema if field.name not in (drop, name)]
     return ", ".join([*fields, f"{name} {kind}"])
 
 
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: str = "tokens") -> DataFrame:
-    """Replace the text column by its token ids (array of int). A null text is empty."""
+    """Replace the text column by its token ids (array of int). A null text is empty.
+
+    A column that already has the name of the new one gives way, as it does in ``decode``.
+    """
     small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 

@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.containment import PassageIndex
+from paddock.llm.tables import small_batches
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -31,6 +35,15 @@ def benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
     return [texts.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block) for block in range(count)]
 
 
+def _searches(spark: SparkSession, benchmark: DataFrame) -> Iterator[Broadcast]:
+    """For each block of the benchmark its index and the item ids of each of its texts."""
+    for block in benchmark_blocks(benchmark):
+        items = block.collect()
+        index = PassageIndex({i: item["text"].lower() for i, item in enumerate(items)},
+                             SHINGLE_WORDS, THRESHOLD)
+        yield spark.sparkContext.broadcast((index, [item["item_ids"] for item in items]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment) for every benchmark item that a document holds.
 
@@ -43,12 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = docs.where(F.col("text").isNotNull()) \
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     found = None
-    for block in benchmark_blocks(benchmark):
-        items = block.collect()
-        index = PassageIndex({i: item["text"].lower() for i, item in enumerate(items)},
-                             SHINGLE_WORDS, THRESHOLD)
-        shared = docs.sparkSession.sparkContext.broadcast((index, [item["item_ids"] for item in items]))
-
+    for shared in _searches(docs.sparkSession, benchmark):
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             index, item_ids = shared.value
             for batch in batches:
@@ -66,11 +74,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 
-    Rows without a ``doc_id`` cannot be told apart by it and are judged on their text.
+    Each row is judged on its own text where it is read, so nothing is shuffled.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    leaks = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+    small_batches(docs.sparkSession)
+    for shared in _searches(docs.sparkSession, benchmark):
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index, _ = shared.value
+            for batch in batches:
+                texts = ((text.as_py() or "").lower() for text in batch.column("text"))
+                keep = np.ones(len(batch), bool)
+                keep[[row for row, _, _ in index.search(texts)]] = False
+                yield batch.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
 
 
 def run_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

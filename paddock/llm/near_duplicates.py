@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.shingles import hash_functions, minhash, mix, shingle_hashes
@@ -190,7 +190,12 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exact links of each block pair: per text, its links and a linked hub."""
+    """Exact links of each block pair.
+
+    Per text a row with its number of links and no ``dst``, and edges without a number that
+    connect what is linked. Two different blocks only add edges between groups that each
+    block has by itself.
+    """
     for batch in batches:
         out = []
         for low, high, texts in zip(batch["low"], batch["high"], batch["texts"]):
@@ -211,16 +216,18 @@ def _compare_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 marked[mine] = 0
                 linked[i] = shared >= THRESHOLD * (sizes + sizes[i] - shared) - 1e-9
             np.fill_diagonal(linked, False)
+            hubs, known = _stars(linked), np.arange(len(keys))
             if low != high:
-                linked &= own[:, None] != own[None, :]  # the rest is counted elsewhere
-            hubs = _stars(linked)
-            for i in np.nonzero(linked.any(axis=1))[0]:
-                out.append((keys[i], keys[hubs[i]], int(copies[linked[i]].sum())))
-        yield pd.DataFrame(out, columns=["src", "dst", "links"])
+                same = own[:, None] == own[None, :]
+                known = _stars(linked & same)
+                linked &= ~same  # the rest is counted elsewhere
+            out += [(keys[i], keys[hubs[i]], None) for i in np.unique(known) if i != hubs[i]]
+            out += [(keys[i], None, int(copies[linked[i]].sum())) for i in np.nonzero(linked.any(axis=1))[0]]
+        yield pd.DataFrame(out, columns=["src", "dst", "links"]).astype({"links": "Int64"})
 
 
 def exact_links(docs: DataFrame, texts: DataFrame, clusters: DataFrame) -> DataFrame:
-    """(src, dst, links): the links of each text in each block pair, and a hub it reaches."""
+    """(src, dst, links) of all block pairs, as ``_compare_sets`` finds them."""
     members = clusters.join(texts.select("key", "doc_id", "copies"), clusters["v"] == texts["key"]) \
         .select("key", "doc_id", "copies", F.col("label").alias("cluster"))
     rows = docs.select(_text_key("text").alias("key"), F.col("doc_id").cast("long").alias("own_id"), "text")
@@ -242,8 +249,8 @@ def text_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = stored(distinct_texts(docs), "texts")
     clusters = _components(spark, candidate_edges(texts))
     links = stored(exact_links(docs, texts, clusters), "links")
-    counts = links.groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))
-    labels = _components(spark, links.select("src", "dst").distinct())
+    counts = links.where("dst IS NULL").groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))
+    labels = _components(spark, links.where("dst IS NOT NULL").select("src", "dst"))
     labelled = texts.select("key", "doc_id", "copies") \
         .join(labels.select(F.col("v").alias("key"), "label"), "key", "left") \
         .join(counts, "key", "left") \
@@ -280,9 +287,11 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("class_id")).alias("_first"))
     joined = docs.join(classes, _text_key("text") == F.col("_key"), "left")
     firsts = joined.where(F.col("_key").isNull() | F.col("_first") & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    # Rows may repeat in full or share an id, so the class has the last word.
-    alone = F.monotonically_increasing_id().cast("string").cast("binary")
-    return firsts.withColumn("_label", F.coalesce("_label", alone)).dropDuplicates(["_label"]) \
+    # Rows may repeat in full or share an id, so those of a class are counted. Texts without a
+    # class are spread by their id and stay whatever their number.
+    place = F.row_number().over(Window.partitionBy("_label", F.when(F.col("_key").isNull(), F.xxhash64("doc_id")))
+                                .orderBy("_doc_id"))
+    return firsts.withColumn("_place", place).where("_key IS NULL OR _place = 1") \
         .select(*[docs[name] for name in docs.columns])
 
 

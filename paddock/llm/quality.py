@@ -99,13 +99,15 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
     """
     good = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality = 1")
     rules = _rules("counts")
-    scored = (docs.select("doc_id", F.col(stratum).alias("stratum"), text_counts("text").alias("counts"))
-              .where(~base_failed("counts")).select("doc_id", "stratum", *[c.alias(r) for r, c in rules.items()])
-              .join(good, "doc_id"))
-    rejected = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}")
+    # The sums leave out what fails the base rules; as a filter, that would be applied, with the
+    # counting of all texts, before the join.
+    scored = (docs.select("doc_id", F.col(stratum).alias("stratum"), "text").where("stratum IS NOT NULL")
+              .join(good, "doc_id").withColumn("counts", text_counts("text"))
+              .select("stratum", (~base_failed("counts")).alias("passed"), *[c.alias(r) for r, c in rules.items()]))
+    rejected = [F.count_if(F.col("passed") & (F.col(rule) > cutoff)).alias(f"{rule}_{i}")
                 for rule in rules for i, cutoff in enumerate(CUTOFFS)]
-    counted = stored(scored.where("stratum IS NOT NULL").groupBy("stratum").agg(F.count("*").alias("n"), *rejected),
-                     "label-counts")
+    counted = stored(scored.groupBy("stratum").agg(F.count_if("passed").alias("n"), *rejected), "label-counts") \
+        .where("n > 0")
     tried = counted.select("stratum", "n", F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{i}").alias("rejected"))
         for rule in rules for i, cutoff in enumerate(CUTOFFS)])).alias("test")).select("stratum", "n", "test.*")
