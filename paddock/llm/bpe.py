@@ -35,6 +35,14 @@ from paddock.llm.tables import small_batches
 # How the text is split before the merges apply; pieces are encoded on their own.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+# Letters and digits that are newer than Unicode 16, which the vocabulary goes by: symbols to it.
+NEWER_LETTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_STATES = 200_000
 PAIR_SLOTS = 262_139  # a prime number
@@ -196,14 +204,26 @@ class SpaceRun(Exception):
     """White space next to a space: its split depends on what surrounds it."""
 
 
+def _as_symbols() -> dict[int, str]:
+    """Translation of newer letters into a symbol, to split a text as if they were one."""
+    ranges = [[int(end, 16) for end in part.split("-")] for part in NEWER_LETTERS.split()]
+    return {code: "\ufffd" for ends in ranges for code in range(ends[0], ends[-1] + 1)}
+
+
 class Tokenizer:
     """Encoder and decoder for one vocabulary and split pattern."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
+        self.symbols = _as_symbols()
         self.words = Words(self._encode_pieces)
 
+    def split(self, text: str) -> list[str]:
+        if text.isascii() or (plain := text.translate(self.symbols)) == text:
+            return self.pattern.findall(text)
+        return [text[piece.start():piece.end()] for piece in self.pattern.finditer(plain)]
+
     def _encode_pieces(self, text: str) -> bytes:
         encode = self.transducer.encode
         if text[1:].isalpha() and text[0] == " ":  # one piece, as most words are

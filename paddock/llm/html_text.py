@@ -8,15 +8,18 @@ else differs on their pages, so they do not make it a template. What
 HTML or common class names declare to be a menu, a footer, a form or a comment goes as
 well, since a host with few pages gives nothing to count.
 
-Paragraphs inside an article are the author's own, however often they are quoted; only
-containers can be template there.
+Headings, list items and table cells say the same on many pages without being template, so
+only whole containers and paragraphs are deleted. Paragraphs inside an article are the
+author's own, however often they are quoted; only containers can be template there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -33,10 +36,14 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset "
              "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre "
              "section summary table tbody td tfoot th thead title tr ul".split())
+# What can be template: inside the article, and outside it.
 CONTAINERS = set("aside details div dl fieldset figure footer form header menu nav ol section table ul".split())
+TEMPLATES = CONTAINERS | set("address center p".split())
 MAIN = {"article", "main"}
+# A form that holds one of these is wrapped around the page, as some servers do.
+PAGE_PARTS = MAIN | {"footer", "h1", "header", "nav"}
 # Never part of the text a reader came for.
-LEFT_OUT = set("applet aside audio button canvas datalist dialog footer form frameset head iframe math menu nav "
+LEFT_OUT = set("applet aside audio button canvas datalist dialog footer frameset head iframe label legend math menu nav "
                "noscript object option script select style svg template textarea title video".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search "
             "toolbar".split())
@@ -46,7 +53,9 @@ NAMES = set("ad ads advert advertisement advertising adverts banner breadcrumb b
             "cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
             "notices notification pager pagination popup promo promotion recommended related replies share sharing "
             "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
-NAME_ENDS = set("area bar box item items link links list slot".split())  # may follow, as in "comment-list"
+# These may stand beside them, as in "comment-list".
+NAME_PARTS = set("area bar block blog body box container content group holder inner item items link links list page "
+                 "post posts reader readers section site slot thread user users wrap wrapper".split())
 # Names of what holds other texts than the page's own, in articles too.
 OTHERS = set("comment comments recommended related replies".split())
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -70,80 +79,140 @@ def named(attributes: dict[str, str | None], names: set[str]) -> bool:
     for key in ("class", "id"):
         for name in (attributes.get(key) or "").split():
             words = {word.lower() for word in WORDS.findall(name)}
-            if words & names and words <= NAMES | NAME_ENDS:
+            if words & names and words <= NAMES | NAME_PARTS:
                 return True
     return False
 
 
+LEFT, OUTSIDE, INSIDE = 0, 1, 2  # left out, outside the article, in it
+
+
+class Element:
+    """An open element: where it begins, what becomes of its text, and the hash of its subtree."""
+
+    __slots__ = "tag", "first", "kept", "linked", "by_name", "subtree", "has_text"
+
+    def __init__(self, tag: str, first: int, kept: int, linked: bool, by_name: bool):
+        self.tag, self.first, self.kept, self.linked, self.by_name = tag, first, kept, linked, by_name
+        self.subtree, self.has_text = xxhash.xxh3_64(tag), False
+
+    def add(self, content: str | bytes) -> None:
+        self.subtree.update(content)
+        self.subtree.update(b"\0")
+        self.has_text = True
+
+
 class Page(HTMLParser):
     """Reads one page; unclosed and stray tags are tolerated."""
 
     def __init__(self, html: str, templates: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []  # text in page order, a space at each block border
-        self.kept: list[int] = []  # for each part: 0 left out, 1 outside the article, 2 in it
-        self.open: list[tuple[str, int, int, bool]] = []  # tag, first part, kept, left out unless it holds the article
-        self.last_main = -1  # first part of the latest article: elements that began before it hold it
+        self.parts: list[tuple[str, int, bool]] = []  # text in page order, where it stands, and if in a link
+        self.dropped: list[tuple[int, int]] = []  # from which part to which
+        self.forms: list[tuple[int, int]] = []
+        self.open = [Element("", 0, OUTSIDE, False, False)]
+        self.names: Counter[str] = Counter()  # open elements by tag
+        # First parts of the latest article and page part: elements that began before hold it.
+        self.last_main = self.last_page_part = -1
+        self.has_main = False
         self.subtrees: set[int] = set()
         self.templates = templates
         self.feed(html)
         self.close()
-        while self.open:
+        while len(self.open) > 1:
             self._close_last()
 
     def _add(self, text: str) -> None:
-        self.parts.append(text)
-        self.kept.append(self.open[-1][2] if self.open else 1)
+        around = self.open[-1]
+        if around.kept != LEFT:
+            self.parts.append((text, around.kept, around.linked))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag == "br":
-            while self.open and (self.open[-1][0] == "p" and tag != "br" or self.open[-1][0] == tag == "li"):
+            while self.open[-1].tag == "p" and tag != "br" or self.open[-1].tag == tag == "li":
                 self._close_last()  # a paragraph or list item ends where the next block begins
             self._add(" ")
         if tag in VOID:
             return
-        kept = self.open[-1][2] if self.open else 1
-        attributes = dict(attrs)
-        by_name = bool(kept and attributes) and tag not in ("html", "body", "main", "article") and named(attributes, NAMES)
-        if kept and declared_extra(tag, attributes, kept == 2):
-            kept = 0
-        elif kept and tag in MAIN:
-            kept = 2
-            self.last_main = len(self.parts)
-        self.open.append((tag, len(self.parts), kept, by_name))
+        around = self.open[-1]
+        kept, attributes, by_name = around.kept, dict(attrs), False
+        if kept != LEFT:
+            if tag in PAGE_PARTS:
+                self.last_page_part = len(self.parts) + 1
+            by_name = bool(attributes) and tag not in ("html", "body", "main", "article") and named(attributes, NAMES)
+            if declared_extra(tag, attributes, kept == INSIDE):
+                kept = LEFT
+            elif tag in MAIN:
+                kept = INSIDE
+                self.last_main = len(self.parts) + 1
+                self.has_main |= tag == "main"
+        self.names[tag] += 1
+        self.open.append(Element(tag, len(self.parts), kept, around.linked or tag == "a", by_name))
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                while len(self.open) > at:
-                    self._close_last()
-                break
-            if tag not in BLOCKS and self.open[at][0] in BLOCKS:
-                break  # a stray end of inline markup closes no block
+        if self.names[tag]:
+            for at in range(len(self.open) - 1, 0, -1):
+                if self.open[at].tag == tag:
+                    while len(self.open) > at:
+                        self._close_last()
+                    break
+                if tag not in BLOCKS and self.open[at].tag in BLOCKS:
+                    break  # a stray end of inline markup closes no block
         if tag in BLOCKS:
             self._add(" ")
 
     def handle_data(self, data: str) -> None:
         self._add(data)
+        words = data.split()
+        if words and self.open[-1].kept != LEFT:
+            self.open[-1].add(" ".join(words))
 
     def _close_last(self) -> None:
-        tag, first, kept, by_name = self.open.pop()
-        if by_name and self.last_main <= first:
-            self.kept[first:] = [0] * (len(self.kept) - first)
-        if self.last_main > first or tag not in (CONTAINERS if kept == 2 else BLOCKS - MAIN - {"html", "body"}):
+        element = self.open.pop()
+        tag, place = element.tag, (element.first, len(self.parts))
+        self.names[tag] -= 1
+        if not element.has_text:
+            return
+        self.open[-1].add(element.subtree.digest())
+        holds_main = self.last_main > element.first
+        if element.by_name and not holds_main:
+            self.dropped.append(place)
+        if tag == "form" and self.last_page_part <= element.first:
+            self.forms.append(place)
+        if holds_main or tag not in (CONTAINERS if element.kept == INSIDE else TEMPLATES):
             return  # what holds the article is no template
-        text = " ".join("".join(self.parts[first:]).split())
-        if text:
-            subtree = _hash(f"{tag} {text}")
-            self.subtrees.add(subtree)
-            if subtree in self.templates:
-                self.kept[first:] = [0] * (len(self.kept) - first)
+        subtree = element.subtree.intdigest() - (1 << 63)
+        self.subtrees.add(subtree)
+        if subtree in self.templates:
+            self.dropped.append(place)
 
     def text(self) -> str:
-        """The article, or if there is none, all that is not left out."""
-        level = 2 if any(kept == 2 and not part.isspace() for part, kept in zip(self.parts, self.kept)) else 1
-        return " ".join("".join(part if kept == level else " " * part.isspace()
-                                for part, kept in zip(self.parts, self.kept)).split())
+        """The article, or if there is none, all that is not left out.
+
+        A form is left out too, unless the page has no other text.
+        """
+        return self._text(self.dropped + self.forms) or (self._text(self.dropped) if self.forms else "")
+
+    def _text(self, dropped: list[tuple[int, int]]) -> str:
+        borders = [0] * (len(self.parts) + 1)
+        for first, end in dropped:
+            borders[first] += 1
+            borders[end] -= 1
+        texts: dict[int, list[str]] = {OUTSIDE: [], INSIDE: []}
+        sizes = {OUTSIDE: 0, INSIDE: 0}
+        for (text, kept, linked), depth in zip(self.parts, accumulate(borders)):
+            if depth == 0:
+                texts[kept].append(text)
+                texts[OUTSIDE + INSIDE - kept].append(" ")
+                if not linked:
+                    sizes[kept] += len(text.strip())
+            elif text == " ":
+                texts[OUTSIDE].append(" ")
+                texts[INSIDE].append(" ")
+        inside, outside = (" ".join("".join(texts[kept]).split()) for kept in (INSIDE, OUTSIDE))
+        # Articles beside a much longer text are teasers for other pages.
+        is_main = inside and (self.has_main or 2 * sizes[INSIDE] >= sizes[OUTSIDE])
+        return inside if is_main else outside
 
 
 def host(url: Column | str) -> Column:

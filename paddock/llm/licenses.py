@@ -10,6 +10,7 @@ are shorter here than for comparing documents. Case and punctuation are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from importlib.resources import files
 from itertools import groupby
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.containment import PassageIndex
+from paddock.llm.shingles import shingle_hashes
 
 SHINGLE_WORDS = 3
 THRESHOLD = 0.8
+NOTICE_WORDS = 500  # longer wordings are the text of a license itself
 
 # Common wordings of license notices, by SPDX identifier.
 NOTICES = [
@@ -66,6 +69,17 @@ NOTICES = [
     ("BSD-3-Clause", "under the 3-Clause BSD License"),
     ("MPL-2.0", "Mozilla Public License 2.0"),
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("EPL-1.0", "under the terms of the Eclipse Public License v1.0"),
+    ("EPL-1.0", "Eclipse Public License, version 1.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License v. 2.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("BSL-1.0", "under the Boost Software License"),
+    ("BSL-1.0", "Boost Software License, version 1.0"),
+    ("EUPL-1.2", "under the European Union Public Licence, version 1.2"),
+    ("CDDL-1.0", "under the Common Development and Distribution License"),
+    ("Artistic-2.0", "under the Artistic License 2.0"),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
     *[(f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in (
         ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
         ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
@@ -113,21 +127,25 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     ``docs`` has ``doc_id`` and ``text``; ``notices`` lists (license, wording), by
     default all known ones. Wordings are taken from the longest match down, and one counts
     only if the document also has what sets it apart from those before: a notice of version
-    3 is not also one of version 2. Null and empty
+    3 is not also one of version 2. A GNU license text quotes the header that allows later
+    versions; only if the document has that header once more, it decides. Null and empty
     texts carry no license and give no row. A repeated document row is reported as often
     as it occurs.
     """
     notices = known_notices() if notices is None else notices
     index = PassageIndex({i: normalise(text) for i, (_, text) in enumerate(notices)},
                          SHINGLE_WORDS, THRESHOLD)
-    shared = docs.sparkSession.sparkContext.broadcast((index, [name for name, _ in notices]))
+    whole_texts = {name: Counter(shingle_hashes(normalise(text), SHINGLE_WORDS).tolist())
+                   for name, text in notices if len(text.split()) > NOTICE_WORDS}
+    shared = docs.sparkSession.sparkContext.broadcast((index, [name for name, _ in notices], whole_texts))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, names = shared.value
+        index, names, whole_texts = shared.value
         for batch in batches:
             doc_ids = batch["doc_id"].astype("Int64")
+            texts = [normalise(text) for text in batch["text"]]
             rows = []
-            for row, matches in groupby(index.search(map(normalise, batch["text"])), key=itemgetter(0)):
+            for row, matches in groupby(index.search(texts), key=itemgetter(0)):
                 best: dict[str, float] = {}
                 explained: set[int] = set()
                 ranked = sorted(((len(shingles), index.share(notice, shingles), notice, shingles.tolist())
@@ -137,6 +155,13 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
                     if new and new >= THRESHOLD * len(set(index.shingles[notice].tolist()) - explained):
                         explained.update(shingles)
                         best[names[notice]] = max(share, best.get(names[notice], 0.0))
+                for text in {names[notice] for _, _, notice, _ in ranked} & best.keys() & whole_texts.keys():
+                    there = Counter(shingle_hashes(texts[row], SHINGLE_WORDS).tolist())
+                    for _, share, notice, shingles in ranked:
+                        above = sum(there[shingle] > whole_texts[text][shingle] for shingle in shingles)
+                        if names[notice] == text.replace("-only", "-or-later") != text and above >= THRESHOLD * len(shingles):
+                            best.pop(text, None)
+                            best[names[notice]] = share
                 rows += [(doc_ids[row], name, share) for name, share in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "containment"]) \
                 .astype({"doc_id": "Int64"})

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -87,6 +88,22 @@ def test_tokens_equal_tiktoken(spark, small):
     assert {r["doc_id"]: r["text"] for r in bpe.decode(coded, ranks).collect()} == texts
 
 
+def test_every_character_splits_as_in_tiktoken():
+    ranks = {bytes([i]): i for i in range(256)} | {b"a" + bytes([i]): 128 + i for i in range(128, 256)}
+    known = tiktoken.Encoding("bytes", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = bpe.Tokenizer(ranks)
+    codes = [code for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    for start in range(0, len(codes), 5000):
+        text = "".join(f"a{chr(code)}1" for code in codes[start:start + 5000])
+        assert tokenizer.encode(text).tolist() == known.encode_ordinary(text), hex(codes[start])
+
+
+def test_a_tokens_column_gives_way(spark):
+    ranks = {bytes([i]): i for i in range(256)}
+    coded = bpe.encode(spark.createDataFrame([(1, "ab", "old")], "doc_id long, text string, tokens string"), ranks)
+    assert [tuple(r) for r in coded.collect()] == [(1, [97, 98])]
+
+
 def test_leaks_equal_brute_force(spark, small, data_dir):
     benchmark = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet")
     planted = [" ".join(["filler"] * 9000) + " " + r["text"].upper() + " tail" for r in benchmark.limit(5).collect()]
@@ -104,6 +121,22 @@ def test_leaks_equal_brute_force(spark, small, data_dir):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_license_headers_above_license_texts(spark):
+    # Made-up documents around real notices.
+    texts = {name: text for name, text in licenses.known_notices() if len(text) > 5000}
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+              "option) any later version.")
+    docs = [(f"{header}\n\n{texts['GPL-3.0-only']}", {"GPL-3.0-or-later"}), (texts["GPL-3.0-only"], {"GPL-3.0-only"}),
+            (f"{header}\nint main\n{header}", {"GPL-3.0-or-later"}),
+            ("Made available under the terms of the Eclipse Public License v. 2.0 which is on the web", {"EPL-2.0"}),
+            ("Distributed under the Boost Software License, Version 1.0.", {"BSL-1.0"})]
+    found = {i: set() for i in range(len(docs))}
+    for row in licenses.scan_licenses(table(spark, [text for text, _ in docs])).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert found == {i: names for i, (_, names) in enumerate(docs)}
+
+
 def test_license_scan(spark):
     texts = ["Text. Released under the MIT License.", "x " * 40_000 + "this work is LICENSED under the gnu general "
              "public license, version 3", "All rights reserved", "the license of rights", *ODD_TEXTS]
@@ -213,6 +246,33 @@ def test_templates_on_few_pages_of_a_large_host(spark):
     assert page_texts(spark, pages) == [f"Text {i}" for i in range(1000)]
 
 
+def test_text_that_is_easily_lost(spark):
+    # Made-up pages: a form around the page, teasers beside the text, and headings and cells
+    # that many pages share.
+    forms = [f"<form action=x><h1>Title {i}</h1><div>Text {i}<label>Name</label><input></div></form>" for i in range(2)]
+    bare_form = ["<form><div>Only text</div></form>", "<p>Text</p><form><p>Write to us</p></form>"]
+    assert page_texts(spark, forms + bare_form) == ["Title 0 Text 0", "Title 1 Text 1", "Only text", "Text"]
+    teasers = [f"<div><h1>Title {i}</h1><p>Main text of page {i}, told in full.</p></div>"
+               "<article><a href=x>Read this next</a></article>" for i in range(2)]
+    assert page_texts(spark, teasers) == [f"Title {i} Main text of page {i}, told in full." for i in range(2)]
+    shared = [f"<h2>Introduction</h2>Text {i}<table><tr><td>10</td><td>{i}</td></tr></table>" for i in range(8)]
+    assert page_texts(spark, shared) == [f"Introduction Text {i} 10 {i}" for i in range(8)]
+
+
+def test_reader_comments_are_left_out(spark):
+    # Made-up pages.
+    names = ["user-comments", "comments-section", "comment-body", "blog_comments", "commentList"]
+    pages = [f"<article>Text<div class='{name}'>I disagree</div></article><div id={name}>Me too</div>" for name in names]
+    assert page_texts(spark, pages) == ["Text"] * len(names)
+
+
+def test_deeply_nested_pages_take_no_longer():
+    for page in ("<div>" * 8000 + "word " * 20_000, "<div class=ad>x" * 8000 + "</p></b>" * 8000):
+        start = time.perf_counter()
+        html_text.Page(page).text()
+        assert time.perf_counter() - start < 1
+
+
 def test_layout_names_around_the_text(spark):
     # Made-up pages.
     pages = ["<div class='layout has-sidebar'><article>A</article></div>", "<div class='no-sidebar'><p>B</p></div>",
