@@ -19,14 +19,18 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
+import threading
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +56,7 @@ PUNCTUATION = ".,;:!?"
 DECODE_BLOCK = 65_536  # tokens
 ENCODE_BLOCK = 65_536  # bytes of one piece after which final tokens are written out
 ROWS_PER_BATCH = 256
+KEEP_SECONDS = 3.0
 
 # How numbers are packed.
 START_BITS, STATE_BITS = 24, 40
@@ -251,15 +256,38 @@ class Tokenizer:
 
 
 _tokenizers: dict[int, Tokenizer] = {}
+_forgetting: list[threading.Timer] = []
 
 
-def _worker_tokenizer(shared) -> Tokenizer:
-    """One tokenizer per vocabulary and Python worker, so what it learnt is kept."""
+def _forget() -> None:
+    _tokenizers.clear()
+    gc.collect()  # a tokenizer and its words refer to each other
+
+
+@contextmanager
+def _worker_tokenizer(shared: Broadcast) -> Iterator[Tokenizer]:
+    """One tokenizer per vocabulary and Python worker, so what it learnt serves the next task.
+
+    If none comes soon, its memory is given back to whatever the worker does next.
+    """
+    while _forgetting:
+        _forgetting.pop().cancel()
     key = id(shared.value)
     if key not in _tokenizers:
-        _tokenizers.clear()
+        _forget()
         _tokenizers[key] = Tokenizer(shared.value)
-    return _tokenizers[key]
+    try:
+        yield _tokenizers[key]
+    finally:
+        _forgetting.append(threading.Timer(KEEP_SECONDS, _forget))
+        _forgetting[-1].daemon = True
+        _forgetting[-1].start()
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_BATCH):
+            yield batch.slice(start, ROWS_PER_BATCH)
 
 
 def _with_column(batch: pa.RecordBatch, drop: str, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -282,10 +310,8 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: s
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(shared)
-        for whole in batches:
-            for start in range(0, len(whole), ROWS_PER_BATCH):
-                batch = whole.slice(start, ROWS_PER_BATCH)
+        with _worker_tokenizer(shared) as tokenizer:
+            for batch in _slices(batches):
                 ids = [tokenizer.encode(value or "") for value in batch.column(text).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
@@ -300,10 +326,8 @@ def decode(df: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", text:
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(shared)
-        for whole in batches:
-            for start in range(0, len(whole), ROWS_PER_BATCH):
-                batch = whole.slice(start, ROWS_PER_BATCH)
+        with _worker_tokenizer(shared) as tokenizer:
+            for batch in _slices(batches):
                 texts = ["".join(tokenizer.decode(ids.values.to_numpy() if ids.is_valid else ()))
                          for ids in batch.column(tokens)]
                 yield _with_column(batch, tokens, text, pa.array(texts, pa.string()))
