@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -237,7 +237,7 @@ class Warehouse:
 
     def overwrite(self, df: DataFrame, layer: str, name: str, *,
                   partition_by: list[str] | None = None,
-                  cluster_by: list[str] | None = None,
+                  cluster_by: list[str | Column] | None = None,
                   num_files: int | None = None, covers: dict | None = None) -> str:
         """Replace the table's content with ``df`` as a new published version.
 

@@ -375,6 +375,7 @@ rs AS (
 _LATEST_SQL = "WITH " + _LATEST_CTES
 
 RESULTS_UPSERT_LATEST_SQL = _LATEST_SQL + "SELECT * FROM latest_results"
+LATEST_RACES_SQL = _LATEST_SQL + "SELECT * FROM latest_races"
 
 CONFLICTING_RESULTS_SQL = """
 SELECT resultId, landed_at, count(*) AS versions

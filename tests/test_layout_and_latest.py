@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from paddock.operators.latest import conflicting_rows, latest_per_key, upsert_latest
-from paddock.operators.layout import cluster_table, compact_table, max_files_per_key
+from paddock.operators.layout import (cluster_table, cluster_table_by_all, compact_table, file_key_ranges,
+                                      lookup_cost, max_files_per_key, range_cuts, range_number)
 from paddock.operators.tables import Warehouse, data_files
 
 
@@ -94,3 +95,41 @@ def test_quarantine_splits_every_row_once(spark, sf001, workdir):
     assert bad.count() == result_rule_checks(results, races, drivers) \
         .select(F.explode("broken")).count()
     assert valid.columns == results.columns
+
+
+def test_range_numbers_equal_counting_the_cuts(spark):
+    df = spark.sql("SELECT CAST(id * id % 101 AS INT) AS n, DATE'2020-01-01' + CAST(id % 40 AS INT) AS day FROM range(300) "
+                   "UNION ALL SELECT NULL, NULL UNION ALL SELECT 7, DATE'1999-01-01' FROM range(200)")
+    for key, cuts in range_cuts(df, ["n", "day"], bits=4).items():
+        assert len(cuts) == 15 and cuts == sorted(cuts)
+        for value, number in df.select(key, range_number(F.col(key), cuts)).distinct().collect():
+            assert number == (0 if value is None else sum(cut <= value for cut in cuts))
+
+
+def test_every_clustered_column_skips_files(spark, workdir):
+    """One driver holds a third of the rows; some keys are missing."""
+    wh = Warehouse(spark, workdir)
+    df = spark.range(6000).selectExpr(
+        "IF(id % 50 = 0, NULL, id % 120) AS race", "IF(id % 3 = 0, 7, hash(id) % 60) AS driver", "id AS lap")
+    wh.overwrite(df, "silver", "laps", num_files=3)
+    rows = sorted(map(repr, wh.read("silver", "laps").collect()))
+    result = cluster_table_by_all(wh, "silver", "laps", ["race", "driver"], min_files=32)
+    table = wh.read("silver", "laps")
+    assert sorted(map(repr, table.collect())) == rows and result.rows == 6000
+    costs = {}
+    for key in ("race", "driver"):
+        ranges = [(r["lo"], r["hi"]) for r in file_key_ranges(table, key).collect() if r["lo"] is not None]
+        values = {r[0] for r in table.select(key).distinct().collect()} - {None}
+        reads = sum(lo <= value <= hi for value in values for lo, hi in ranges)
+        costs[key] = lookup_cost(table, key)
+        assert costs[key][0] == len(values) and abs(costs[key][1] - reads / len(values)) < 1e-9
+        assert costs[key][1] <= 0.4 * result.files_after
+    cluster_table(wh, "silver", "laps", "race", min_files=32)
+    assert lookup_cost(wh.read("silver", "laps"), "driver")[1] > 2 * costs["driver"][1]
+
+
+def test_clustering_an_empty_table(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.overwrite(spark.createDataFrame([], "a int, b date"), "silver", "t")
+    assert cluster_table_by_all(wh, "silver", "t", ["a", "b"]).rows == 0
+    assert lookup_cost(wh.read("silver", "t"), "b") == (0, None)
