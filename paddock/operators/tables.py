@@ -13,12 +13,18 @@ that holds the schema as JSON. A ``_DROPPED`` marker in a newer version hides
 all older ones, which is how a table is dropped without deleting its files. A job that
 continues from the last version says in ``_COVERED`` what that one was made from.
 
+A stream's files cannot be rewritten while the stream appends to them, so corrections
+are kept beside them and applied on reading: ``withdrawn`` lists source files whose rows
+no reader sees, and ``_PROMOTED`` names rescued fields that have become columns. Whatever
+rewrites the table, such as a compaction, makes them part of the data.
+
 Files are deleted only if the same ``Warehouse`` object has written them; what an earlier
 run left behind is reported, and whoever runs the job decides about it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 
@@ -26,10 +32,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.sources.files import SOURCE_FILE_COL
+from paddock.sources.rescue import promote_fields
+
 PUBLISHED = "_PUBLISHED"
 DROPPED = "_DROPPED"
 COVERED = "_COVERED"
 STREAM_LOG = "_spark_metadata"
+PROMOTED = "_PROMOTED"
+WITHDRAWN = "withdrawn"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -272,6 +283,43 @@ class Warehouse:
         self.publish(vdir, df.schema)
         return vdir
 
+    # -- correcting ----------------------------------------------------
+    def withdrawal_dir(self, layer: str, name: str) -> str:
+        return f"{self.table_dir(layer, name)}/{WITHDRAWN}"
+
+    def withdraw_files(self, layer: str, name: str, files: list[str]) -> list[str]:
+        """Hide the rows of these source files from now on; returns those not hidden before.
+
+        The record belongs to the table, so it outlasts reloads and holds for files that
+        are ingested later.
+        """
+        folder = self.withdrawal_dir(layer, name)
+        records = [n for n, _, _ in list_dir(self.spark, folder) if n.endswith(".json")]
+        known = set()
+        if records:
+            record = self._withdrawn(folder).where(F.col("withdrawn_file").isin(files))
+            known = {r["withdrawn_file"] for r in record.collect()}
+        new = sorted(set(files) - known)
+        if new:
+            at = dt.datetime.now(dt.timezone.utc).isoformat()
+            lines = [json.dumps({"withdrawn_file": f, "withdrawn_at": at}) for f in new]
+            write_text(self.spark, f"{folder}/{len(records) + 1:010d}.json", "\n".join(lines))
+        return new
+
+    def _withdrawn(self, folder: str) -> DataFrame:
+        return self.spark.read.schema("withdrawn_file string, withdrawn_at timestamp").json(folder)
+
+    def corrected(self, df: DataFrame, vdir: str, withdrawn: bool = False) -> DataFrame:
+        """Stored rows of a version as readers see them, or the ``withdrawn`` ones instead."""
+        promoted = read_text(self.spark, f"{vdir}/{PROMOTED}")
+        if promoted:
+            df = promote_fields(df, json.loads(promoted))
+        folder = f"{vdir.rsplit('/', 1)[0]}/{WITHDRAWN}"
+        if not path_exists(self.spark, folder):
+            return df.limit(0) if withdrawn else df
+        return df.join(self._withdrawn(folder), F.col(SOURCE_FILE_COL) == F.col("withdrawn_file"),
+                       "left_semi" if withdrawn else "left_anti")
+
     # -- reading -------------------------------------------------------
     def covered(self, layer: str, name: str) -> dict | None:
         """What the current version was made from, if it says so."""
@@ -279,13 +327,15 @@ class Warehouse:
         text = read_text(self.spark, f"{current}/{COVERED}") if current else None
         return json.loads(text) if text else None
 
-    def read_version(self, vdir: str) -> DataFrame:
+    def read_version(self, vdir: str, withdrawn: bool = False) -> DataFrame:
         text = read_text(self.spark, f"{vdir}/{PUBLISHED}")
         if text:
             schema = StructType.fromJson(json.loads(text))
             df = self.spark.read.schema(schema).parquet(vdir)
-            return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
-        return self.spark.read.parquet(vdir)
+            df = df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+        else:
+            df = self.spark.read.parquet(vdir)
+        return self.corrected(df, vdir, withdrawn)
 
     def read(self, layer: str, name: str) -> DataFrame:
         vdir = self.current_version(layer, name)

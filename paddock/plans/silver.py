@@ -222,7 +222,7 @@ def merge_new_deliveries(wh: Warehouse, dim: Dimension, bronze: DataFrame) -> Me
     new = bronze.where(F.unix_micros(STAMP) > covered["ingested"]) if covered else bronze
     if covered is None:
         wh.overwrite(dimension_history(dim, bronze), SILVER, dim.table, covers=covers)
-    elif covered["ingested"] != covers["ingested"]:
+    elif covers["ingested"] > covered["ingested"]:
         history, source = wh.read(SILVER, dim.table), _deliveries(dim, new)
         late = source.where(F.unix_micros(LANDED_AT_COL) <= covered["landed"]).select(dim.key).distinct()
         replayed = None
@@ -239,6 +239,15 @@ def merge_new_deliveries(wh: Warehouse, dim: Dimension, bronze: DataFrame) -> Me
                     history.where("is_current").count())
 
 
+def replay_keys(wh: Warehouse, dim: Dimension, bronze: DataFrame, keys: DataFrame) -> None:
+    """Replace the stored history of some keys by one from the deliveries in ``bronze``."""
+    history = wh.read(SILVER, dim.table)
+    keys = keys.select(dim.key).distinct()
+    kept = history.join(keys, dim.key, "left_anti").select(*history.columns)
+    replayed = dimension_history(dim, bronze.join(keys, dim.key, "left_semi"))
+    wh.overwrite(kept.unionByName(replayed), SILVER, dim.table, covers=wh.covered(SILVER, dim.table))
+
+
 def write_snapshot(wh: Warehouse, name: str, bronze: DataFrame) -> DataFrame:
     """Rebuild one silver snapshot from its bronze table and publish it."""
     _, rule, layout = SNAPSHOTS[name]

@@ -9,6 +9,7 @@ rows unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,12 @@ def refresh_silver(wh: Warehouse, bronze: Warehouse | None = None) -> dict[str,
 
     # The eight tables are independent: their jobs are submitted side by side.
     tasks = [(n, snapshot) for n in S.SNAPSHOTS] + [(n, history) for n in S.DIMENSIONS]
-    return _run_side_by_side(tasks)
+    return run_side_by_side(tasks)
 
 
-def _run_side_by_side(tasks) -> dict[str, int]:
+def run_side_by_side(tasks) -> dict[str, int]:
+    if not tasks:
+        return {}
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {name: pool.submit(fn, name) for name, fn in tasks}
         return {name: f.result() for name, f in futures.items()}
@@ -63,21 +66,22 @@ GOLD_SOURCES = {
 }
 
 
-def build_gold(wh: Warehouse) -> dict[str, DataFrame]:
-    """The four report DataFrames computed from the current silver tables."""
-    return {name: build(*[wh.read(S.SILVER, source) for source in sources])
-            for name, (build, sources) in GOLD_SOURCES.items()}
+def build_gold(wh: Warehouse, tables: Iterable[str] = tuple(GOLD_SOURCES)) -> dict[str, DataFrame]:
+    """Report DataFrames, by default all four, computed from the current silver tables."""
+    return {name: GOLD_SOURCES[name][0](*[wh.read(S.SILVER, source) for source in GOLD_SOURCES[name][1]])
+            for name in tables}
 
 
-def refresh_gold(wh: Warehouse, maintain: bool = True) -> dict[str, int]:
+def refresh_gold(wh: Warehouse, maintain: bool = True,
+                 tables: Iterable[str] = tuple(GOLD_SOURCES)) -> dict[str, int]:
     """Rebuild the consolidated table and gold tables, then compact and cluster gold."""
-    frames = build_gold(wh)
+    frames = build_gold(wh, tables)
 
     def write(name: str) -> int:
         wh.overwrite(frames[name], layer_of(name), name)
         return wh.read(layer_of(name), name).count()
 
-    counts = _run_side_by_side([(n, write) for n in frames])
+    counts = run_side_by_side([(n, write) for n in frames])
     if maintain:
         def maintain_table(name: str) -> int:
             compacted = compact_table(wh, G.GOLD, name)
@@ -85,7 +89,7 @@ def refresh_gold(wh: Warehouse, maintain: bool = True) -> dict[str, int]:
             if not (compacted.rows == clustered.rows == counts[name]):
                 raise RuntimeError(f"maintenance changed the row count of {name}")
             return clustered.rows
-        _run_side_by_side([(n, maintain_table) for n in G.GOLD_TABLES])
+        run_side_by_side([(n, maintain_table) for n in G.GOLD_TABLES if n in frames])
     return counts
 
 

@@ -132,3 +132,30 @@ def with_csv_surplus(df: DataFrame, corrupt: str, width: int) -> tuple[DataFrame
     beyond = F.slice("__fields", F.lit(width + 1), F.greatest(F.size("__fields") - width, F.lit(0)))
     surplus = F.map_filter(F.map_from_entries(F.transform(beyond, named)), lambda k, v: v != "")
     return staged, surplus
+
+
+def promote_fields(df: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
+    """Move rescued values into columns of their own.
+
+    ``fields`` maps each column to its source field and SQL type. A column that is already
+    there keeps its values and only takes rescued ones where it has none. Values that do
+    not fit the type stay rescued, so doing it again changes nothing.
+    """
+    staged = df.withColumn("__texts", F.from_json(RESCUED, "map<string,string>"))
+    staged = staged.withColumns({
+        f"__v_{column}": convert_text(F.try_element_at("__texts", F.lit(source)), DataType.fromDDL(sql_type))
+        for column, (source, sql_type) in fields.items()})
+    moved = F.array_compact(F.array(*[F.when(F.col(f"`__v_{column}`").isNotNull(), F.lit(source))
+                                      for column, (source, _) in fields.items()]))
+    left = F.map_filter("__texts", lambda field, _: ~F.array_contains(moved, field))
+    rescued = F.when(F.size(moved) == 0, F.col(RESCUED)).when(F.size(left) > 0, F.to_json(left))
+    out = []
+    for name in df.columns:
+        if name == RESCUED:
+            out += [F.col(f"`__v_{c}`").alias(c) for c in fields if c not in df.columns]
+            out.append(rescued.alias(RESCUED))
+        elif name in fields:
+            out.append(F.coalesce(F.col(f"`{name}`"), F.col(f"`__v_{name}`")).alias(name))
+        else:
+            out.append(F.col(f"`{name}`"))
+    return staged.select(*out)

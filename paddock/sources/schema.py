@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, LongType,
                                StringType, StructField, StructType)
@@ -47,14 +47,18 @@ def apply_hints(schema: StructType, hints: dict[str, str]) -> StructType:
         for f in schema.fields])
 
 
+def _field_names() -> Column:
+    """Names of a record's top-level fields, in the order they are written."""
+    return F.map_keys(F.from_json("record", "map<string,string>"))
+
+
 def _source_order(records: DataFrame) -> dict[str, int]:
     """Position of each top-level field in the order the source writes fields.
 
     A record that leaves a field out shifts later fields to the left, so the
     largest position seen is the field's place in a complete record.
     """
-    keys = records.select(F.posexplode(F.map_keys(F.from_json("record", "map<string,string>")))
-                          .alias("pos", "key"))
+    keys = records.select(F.posexplode(_field_names()).alias("pos", "key"))
     return {r["key"]: r["pos"] for r in keys.groupBy("key").agg(F.max("pos").alias("pos")).collect()}
 
 
@@ -110,16 +114,20 @@ def infer_json_schema(spark: SparkSession, path: str, multiline: bool,
 
     Records are read as text by the same reader as ingestion, parsed into
     variants, and ``schema_of_variant_agg`` merges their shapes across the whole
-    feed in parallel. Top-level fields are then put in the source's order.
+    feed in parallel. Top-level fields are then put in the source's order, which the
+    longest record gives if it is complete. Only a feed without any complete record is
+    read again for it.
     """
     records = read_json_records(spark, path, multiline)
-    merged = (records.select(F.try_parse_json("record").alias("v"))
-              .agg(F.schema_of_variant_agg("v").alias("s")).collect()[0]["s"])
+    found = records.agg(F.schema_of_variant_agg(F.try_parse_json("record")).alias("merged"),
+                        F.max(F.struct(F.size(_field_names()), _field_names().alias("names"))).alias("longest")).first()
+    merged, names = found["merged"], (found["longest"] or {"names": None})["names"] or []
     inferred = StructType([])
     if merged and merged.upper().startswith("OBJECT"):
         inferred, _ = _variant_type(merged, 0, not infer_types)
     fields = [f for f in inferred.fields if f.name != CORRUPT]
-    order = _source_order(records)
+    complete = {f.name for f in fields} <= set(names)
+    order = {name: i for i, name in enumerate(names)} if complete else _source_order(records)
     fields.sort(key=lambda f: (order.get(f.name, 1 << 30), f.name))
     return StructType([StructField(f.name, f.dataType, True) for f in fields])
 

@@ -204,7 +204,8 @@ def read_bronze(wh: Warehouse, feed: str, lineage: bool = False, compacted: bool
     covered = wh.covered(COMPACTED, feed) if compacted else None
     if covered is not None and covered["version"] == vdir.rsplit("/", 1)[1]:
         since = df.where(F.unix_micros(INGESTION_DATE) > covered["ingested"])
-        df = wh.read(COMPACTED, feed).unionByName(since)
+        both = wh.read(COMPACTED, feed).unionByName(since, allowMissingColumns=True)
+        df = wh.corrected(both, vdir).select(*df.columns)
     return df if lineage else df.select(*bronze_columns(df))
 
 
@@ -222,7 +223,8 @@ def bronze_or_empty(wh: Warehouse, feed: str, lineage: bool = False) -> DataFram
 def compact_bronze(wh: Warehouse, feed: str) -> LayoutResult:
     """Copy a feed's bronze table into few large files, as a new version of ``bronze_compacted``.
 
-    The live sink and its checkpoint are only read, so ingestion goes on as before.
+    The live sink and its checkpoint are only read, so ingestion goes on as before. Rows of
+    withdrawn files are left out.
     """
     version = (wh.current_version(BRONZE, feed) or "").rsplit("/", 1)[-1]
     return compact_table(wh, BRONZE, feed, into=COMPACTED, covers=lambda rows: {
