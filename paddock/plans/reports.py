@@ -162,20 +162,21 @@ def grid_to_finish_gain(results: DataFrame, races: DataFrame) -> DataFrame:
 def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season, constructor and pair of team-mates: shared races and who finished ahead.
 
-    Team-mates are matched by an equi-join on (race, constructor): the cars of
-    one team in one race, so each result meets only its own team's entries.
+    A team's entries of one race, a few cars, are gathered and paired among themselves.
     """
-    j = results_with_season(results, races).select(
-        "season", "raceId", "constructorId", "driverId", "positionOrder")
-    a = j.alias("a")
-    b = j.select(F.col("raceId").alias("b_race"), F.col("constructorId").alias("b_con"),
-                 F.col("driverId").alias("driver_b"), F.col("positionOrder").alias("b_pos"))
-    pairs = a.join(b, (F.col("raceId") == F.col("b_race")) & (F.col("constructorId") == F.col("b_con"))
-                   & (F.col("driverId") < F.col("driver_b")), "inner")
-    return (pairs.groupBy("season", "constructorId", F.col("driverId").alias("driver_a"), "driver_b")
+    entries = (results_with_season(results, races)
+               .where(F.col("constructorId").isNotNull() & F.col("driverId").isNotNull())
+               .groupBy("season", "raceId", "constructorId")
+               .agg(F.collect_list(F.struct("driverId", "positionOrder")).alias("team")))
+    pairs = (entries.where(F.size("team") > 1)
+             .select("*", F.explode("team").alias("a"))
+             .select("season", "raceId", "constructorId", "a",
+                     F.explode(F.filter("team", lambda b: b["driverId"] > F.col("a.driverId"))).alias("b")))
+    return (pairs.groupBy("season", "constructorId", F.col("a.driverId").alias("driver_a"),
+                          F.col("b.driverId").alias("driver_b"))
             .agg(F.count_distinct("raceId").alias("races"),
-                 F.count_if(F.col("positionOrder") < F.col("b_pos")).alias("a_ahead"),
-                 F.count_if(F.col("b_pos") < F.col("positionOrder")).alias("b_ahead")))
+                 F.count_if(F.col("a.positionOrder") < F.col("b.positionOrder")).alias("a_ahead"),
+                 F.count_if(F.col("b.positionOrder") < F.col("a.positionOrder")).alias("b_ahead")))
 
 
 def finish_position_histogram(results: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ START = 1_600_000_000
 
 
 def driver(number, surname):
-    return {"driverId": number, "driverRef": f"d{number}", "number": str(number), "code": "AAA", "dob": "1990-01-01",
-            "name": {"forename": "Ann", "surname": surname}, "nationality": "Dutch", "url": "u"}
+    return {"driverId": number, "driverRef": f"d{number}", "number": str(number), "code": "AAA",
+            "name": {"forename": "Ann", "surname": surname}, "dob": "1990-01-01", "nationality": "Dutch", "url": "u"}
 
 
 def result(number, race, who, points):
