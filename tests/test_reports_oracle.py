@@ -109,7 +109,9 @@ def test_export_folders_hold_only_their_season(spark, sf001):
 
 
 def test_export_twice_replaces_the_folder(spark, sf001, workdir):
-    first = R.run_export_results_by_season(spark, sf001, warehouse_root=workdir).count()
-    second = R.run_export_results_by_season(spark, sf001, warehouse_root=workdir)
+    from paddock.operators.tables import Warehouse
+    wh, results, races = Warehouse(spark, workdir), R._t(spark, sf001, "results"), R._t(spark, sf001, "races")
+    first = R.export_results_by_season(results, races, wh).count()
+    second = R.export_results_by_season(results, races, wh)
     assert second.count() == first
     assert second.select("resultId").distinct().count() == first
