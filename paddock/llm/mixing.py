@@ -68,7 +68,7 @@ def apportion(sources: DataFrame, blocks: Column, shards: int = SHARDS) -> DataF
     """
     everyone = Window.partitionBy()
     cuts = sources.select("source", "target", F.sum("target").over(everyone).alias("_all"),
-                          F.count("*").over(everyone).alias("_sources"), blocks.alias("_blocks")) \
+                          F.count("*").over(everyone).alias("_sources"), blocks.cast("long").alias("_blocks")) \
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(shards)))) \
         .withColumn("_seats", F.floor(F.col("_blocks") * F.col("cut") / shards))
     share = F.try_divide(F.col("target"), F.col("_all"))

@@ -36,6 +36,14 @@ def test_quotas_equal_handing_out_blocks_one_by_one(spark, targets, blocks, shar
     assert found == expected
 
 
+def test_quotas_of_more_blocks_than_an_int_counts(spark):
+    sources = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source string, target double")
+    blocks = 400_000_000  # an int, but not once it is multiplied by the shards
+    found = {r["source"]: r["ends"] for r in mixing.apportion(sources, F.lit(blocks), 8).collect()}
+    assert found == {"a": [blocks * 3 * cut // 32 for cut in range(1, 9)],
+                     "b": [blocks * cut // 32 for cut in range(1, 9)]}
+
+
 def test_targets_share_what_small_sources_cannot_give(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), (None, 1000, 1.0), ("d", 0, 1.0)],
                                     "source string, size long, weight double")
