@@ -27,17 +27,16 @@ from paddock.operators.latest import latest_per_key
 from paddock.operators.tables import STREAM_LOG, Warehouse, path_exists, write_text
 from paddock.plans.profile import lateness_days, race_dates
 from paddock.sources.feeds import FEEDS, LANDED_AT, SOURCE_FILE
-from paddock.sources.files import LANDED_AT_COL, SOURCE_FILE_COL, read_feed, read_raw_feed
+from paddock.sources.files import LANDED_AT_COL, MAX_BATCH_BYTES, SOURCE_FILE_COL, read_feed, read_raw_feed
 from paddock.sources.rescue import RESCUED
 from paddock.streaming.ingest import BATCHES, BRONZE, to_bronze
 
 STREAMS = "streams"
 BATCH = "batch_id"
-DEFAULT_MAX_FILES = 100
 
 
 def feed_stream(spark: SparkSession, feed: str, landing_path: str,
-                max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
+                max_files: int | None = None) -> DataFrame:
     """A feed's landed files as a stream of rows with ``src_file`` and ``landed_at``."""
     df = read_raw_feed(spark, FEEDS[feed], landing_path, streaming=True, max_files=max_files)
     return df.withColumnsRenamed({SOURCE_FILE_COL: SOURCE_FILE, LANDED_AT_COL: LANDED_AT})
@@ -153,7 +152,7 @@ def running_driver_points(spark: SparkSession, wh: Warehouse, landing_path: str)
     """
     dedupe_results(spark, wh, landing_path)
     records = (spark.readStream.schema(StructType.fromDDL(RECORDS))
-               .option("maxFilesPerTrigger", DEFAULT_MAX_FILES)
+               .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
                .option("recursiveFileLookup", "true")
                .parquet(wh.table_dir(STREAMS, "result_records")))
     totals = (records.where(F.col("driverId").isNotNull()).groupBy("driverId")
@@ -214,7 +213,7 @@ def route_late_laps(spark: SparkSession, wh: Warehouse, landing_path: str, races
         raise ValueError("bronze lap_times is filled by the plain ingestion")
     write_text(spark, f"{bronze}/{BATCHES}", "")
     spec = FEEDS["lap_times"]
-    laps = read_feed(spark, spec, landing_path, spec.raw_struct, streaming=True, max_files=DEFAULT_MAX_FILES)
+    laps = read_feed(spark, spec, landing_path, spec.raw_struct, streaming=True)
     scored = laps.join(dates, "raceId", "left_outer").withColumn(
         "lateness_days", lateness_days(LANDED_AT_COL).cast("int"))
     quarantine = f"{wh.table_dir(STREAMS, 'late_laps')}"

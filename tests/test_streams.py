@@ -107,3 +107,12 @@ def test_race_feed_completeness(spark, workdir):
     out = race_feed_completeness(spark, Warehouse(spark, f"{workdir}/wh"), root).collect()
     assert len(out) == 1 and out[0]["raceId"] == 10 and out[0]["feeds"] == 2
     assert out[0]["results_at"] == dt.datetime.utcfromtimestamp(BASE)
+
+
+def test_many_small_files_take_one_micro_batch(spark, workdir):
+    root, wh = f"{workdir}/landing", Warehouse(spark, f"{workdir}/wh")
+    for i in range(120):
+        _write(root, "results", f"r_{i:03d}.json", _result(i, i % 7, 1.0) + "\n", BASE + i)
+    assert sum(r["results"] for r in running_driver_points(spark, wh, f"{root}/results").collect()) == 120
+    for sink in ("result_records", "running_driver_points/changes"):
+        assert os.listdir(_plain(f"{workdir}/wh/streams/{sink}")) == ["batch_id=0"]
