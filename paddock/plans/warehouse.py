@@ -26,27 +26,35 @@ COUNTS = StructType([StructField("table_name", StringType(), False),
                      StructField("rows", LongType(), False)])
 
 
-def refresh_silver(wh: Warehouse, bronze: Warehouse | None = None) -> dict[str, int]:
+SILVER_TABLES = (*S.SNAPSHOTS, *S.DIMENSIONS)
+
+
+def feed_of(table: str) -> str:
+    """The feed from which a cleaned table is made."""
+    return S.SNAPSHOTS[table][0] if table in S.SNAPSHOTS else S.DIMENSIONS[table].feed
+
+
+def refresh_silver(wh: Warehouse, bronze: Warehouse | None = None,
+                   tables: Iterable[str] = SILVER_TABLES) -> dict[str, int]:
     """Rebuild the five snapshots and merge new deliveries into the three histories.
 
-    Tables of feeds that have not landed yet are written empty.
+    Tables of feeds that have not landed yet are written empty. ``tables`` names those to
+    refresh, by default all.
 
     ``bronze`` is the warehouse holding the bronze tables, by default ``wh``.
     """
     src = bronze or wh
 
     def snapshot(name: str) -> int:
-        feed = S.SNAPSHOTS[name][0]
-        return S.write_snapshot(wh, name, bronze_or_empty(src, feed)).count()
+        return S.write_snapshot(wh, name, bronze_or_empty(src, feed_of(name))).count()
 
     def history(name: str) -> int:
         dim = S.DIMENSIONS[name]
         S.merge_new_deliveries(wh, dim, bronze_or_empty(src, dim.feed, lineage=True))
         return wh.read(S.SILVER, name).count()
 
-    # The eight tables are independent: their jobs are submitted side by side.
-    tasks = [(n, snapshot) for n in S.SNAPSHOTS] + [(n, history) for n in S.DIMENSIONS]
-    return run_side_by_side(tasks)
+    # The tables are independent: their jobs are submitted side by side.
+    return run_side_by_side([(name, snapshot if name in S.SNAPSHOTS else history) for name in tables])
 
 
 def run_side_by_side(tasks) -> dict[str, int]:
