@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored
+from paddock.session import stored
 
 # A subtree is template if it is beside this many different main texts of a host.
 MIN_PAGES = 5

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored
+from paddock.session import stored
 
 SHARDS = 40
 BLOCK_WORDS = 16  # short, so that small sources come near their target too

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.shingles import hash_functions, minhash, mix, shingle_hashes
-from paddock.llm.tables import stored
 from paddock.plans.graph import connected_components
+from paddock.session import stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -175,13 +175,6 @@ def candidate_edges(texts: DataFrame) -> DataFrame:
             .select("texts").mapInPandas(_compare_tokens, "src binary, dst binary"))
 
 
-def _components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    # One pass over the edges gives both directions and the loops.
-    pairs = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst"))
-             for a, b in (("src", "dst"), ("dst", "src"), ("src", "src"), ("dst", "dst"))]
-    return connected_components(spark, edges.distinct().select(F.inline(F.array(*pairs))).distinct())
-
-
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [np.unique(shingle_hashes(text, SHINGLE_WORDS)) for text in batch["text"]]
@@ -247,10 +240,10 @@ def exact_links(docs: DataFrame, texts: DataFrame, clusters: DataFrame) -> DataF
 def text_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per distinct text with words: its key, smallest doc_id, class and links."""
     texts = stored(distinct_texts(docs), "texts")
-    clusters = _components(spark, candidate_edges(texts))
+    clusters = connected_components(spark, candidate_edges(texts))
     links = stored(exact_links(docs, texts, clusters), "links")
     counts = links.where("dst IS NULL").groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))
-    labels = _components(spark, links.where("dst IS NOT NULL").select("src", "dst"))
+    labels = connected_components(spark, links.where("dst IS NOT NULL").select("src", "dst"))
     labelled = texts.select("key", "doc_id", "copies") \
         .join(labels.select(F.col("v").alias("key"), "label"), "key", "left") \
         .join(counts, "key", "left") \

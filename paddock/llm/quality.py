@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.tables import stored
+from paddock.session import stored
 
 MIN_WORDS = 50
 MAX_FALSE_REJECTION = 0.02

@@ -1,21 +1,8 @@
-"""Intermediate tables, and how rows with long texts reach Python."""
+"""How rows with long texts reach Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from paddock.session import new_run_dir
-
-
-def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
-    """Write the rows to a new shared folder and read them from there.
-
-    That cuts the lineage, and unlike a checkpoint it tells the planner the table's true
-    size, so a small one is broadcast and a large one is not.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from pyspark.sql import SparkSession
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored
-from paddock.session import new_run_dir, shared_dir
+from paddock.session import new_run_dir, shared_dir, stored
 
 MAGIC = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"

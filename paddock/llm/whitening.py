@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored
+from paddock.session import stored
 
 COMPONENTS = 16
 STEPS = 64  # whole numbers per unit

@@ -6,12 +6,11 @@ entries, each entry is linked to the smallest driver of its (race, constructor)
 group: a star has the same components as the full clique and only as many
 edges as entries.
 
-Components come from min-label propagation with pointer jumping: every node
-starts with its own id, takes the smallest label among itself and its
-neighbours, then takes its label's label. Each round is a join and a grouped
-minimum; rounds stop when no label changes. Every round is checkpointed to the
-session's checkpoint folder, which cuts the lineage so a lost executor only
-recomputes the last round.
+Components come from contracting the graph. Every node with a smaller neighbour joins
+the smallest one, and whoever that one joined in turn; then each group becomes one node,
+and only links between groups remain. At least half of the linked nodes go in each round,
+so all rounds together handle few more links than the first. Every step is stored, which
+cuts the lineage, so a lost executor only recomputes the last one.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans.reports import latest_results
-from paddock.session import shared_dir
+from paddock.session import stored
 from paddock.sources.tables import read_feed_table
 
 
@@ -39,28 +38,40 @@ def teammate_edges(results: DataFrame) -> DataFrame:
     return both.unionByName(selfs).distinct()
 
 
+def _joined(links: DataFrame) -> DataFrame:
+    """(v, label): every node with a smaller neighbour, and the node without one that it ends at."""
+    up = stored(links.groupBy(F.col("src").alias("v")).agg(F.min("dst").alias("label")), "joined")
+    while True:
+        targets = up.select(F.col("label").alias("v")).distinct()
+        further = stored(up.join(targets, "v").select(F.col("v").alias("label"), F.col("label").alias("next")), "further")
+        if further.isEmpty():
+            return up
+        up = stored(up.join(further, "label", "left").select("v", F.coalesce("next", "label").alias("label")), "joined")
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """(node, component) where component is the smallest node id reachable.
+    """(v, label) per node, where label is the smallest node it can reach.
 
-    ``edges`` must be symmetric and hold a self-edge for every node.
+    ``edges`` has (src, dst), in either direction or both; a node without links needs a
+    self-edge.
     """
-    shared_dir(spark)  # makes sure the checkpoint folder is set for checkpoint()
-    edges = edges.checkpoint()
-    labels = (edges.groupBy(F.col("src").alias("v"))
-              .agg(F.min(F.least("src", "dst")).alias("label"))).checkpoint()
-    while True:
-        spread = (edges.join(labels.withColumnRenamed("v", "src"), "src", "inner")
-                  .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("label")))
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.v"), "left_outer")
-                  .select(F.col("a.v").alias("v"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v", "inner")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
+    edges = stored(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
+                   "edges")
+    links, rounds = edges.where("src > dst"), []
+    while not links.isEmpty():
+        joined = _joined(links)
+        rounds.append(joined)
+        # Most links lead to the node that their other end has joined, and are done.
+        left = links.join(joined.toDF("src", "a"), "src").where("a <> dst") \
+            .select("a", "dst").distinct()
+        ends = left.join(joined.toDF("dst", "b"), "dst", "left") \
+            .select("a", F.coalesce("b", "dst").alias("b")).where("a <> b")
+        links = stored(ends.select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct(), "links")
+    labels = edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("label", F.col("v"))
+    for joined in rounds:
+        labels = labels.join(joined.toDF("label", "next"), "label", "left") \
+            .select("v", F.coalesce("next", "label").alias("label"))
+    return stored(labels, "components")
 
 
 def teammate_network_components(spark: SparkSession, results: DataFrame) -> DataFrame:

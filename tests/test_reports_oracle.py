@@ -97,6 +97,14 @@ def test_components_on_a_built_graph(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10, 20: 20}
 
 
+def test_components_of_a_long_chain_given_in_one_direction(spark):
+    from paddock.plans.graph import connected_components
+    ids = [i * 37 % 101 for i in range(1, 101)]  # 1 to 100, shuffled
+    edges = spark.createDataFrame([*zip(ids, ids[1:]), (200, 200), (301, 300)], "src bigint, dst bigint")
+    got = dict((r["v"], r["label"]) for r in connected_components(spark, edges).collect())
+    assert got == dict.fromkeys(ids, 1) | {200: 200, 300: 300, 301: 300}
+
+
 def test_export_folders_hold_only_their_season(spark, sf001):
     from paddock.operators.tables import data_files
     out = R.run_export_results_by_season(spark, sf001)
