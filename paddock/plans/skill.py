@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.reports import results_with_season
-from paddock.session import shared_dir
+from paddock.session import stored
 from paddock.sources.tables import read_feed_table
 
 PENALTY = 10.0
@@ -40,7 +40,7 @@ def entry_shares(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def _best_teams(pairs: DataFrame) -> tuple[DataFrame, float]:
     """Team numbers and mean that fit ``rest``, the sum that each driver leaves to explain."""
-    teams = pairs.groupBy(*TEAM).agg(F.sum("n").alias("team_n"), F.sum("rest").alias("team_rest")).checkpoint()
+    teams = stored(pairs.groupBy(*TEAM).agg(F.sum("n").alias("team_n"), F.sum("rest").alias("team_rest")), "teams")
     weight = PENALTY / (F.col("team_n") + PENALTY)
     sums = teams.agg(F.sum(weight * F.col("team_rest")), F.sum(weight * F.col("team_n"))).first()
     mean = (sums[0] or 0.0) / (sums[1] or 1.0)
@@ -57,12 +57,11 @@ def _unexplained(pairs: DataFrame) -> tuple[DataFrame, float]:
 
 def driver_skill(results: DataFrame, races: DataFrame) -> DataFrame:
     """``driverId``, ``entries`` and ``expected_share``, the share it would reach in an average car."""
-    shared_dir(results.sparkSession)
-    pairs = entry_shares(results, races).groupBy("driverId", *TEAM) \
-        .agg(F.count("*").alias("n"), F.sum("share").alias("total")).checkpoint()
+    pairs = stored(entry_shares(results, races).groupBy("driverId", *TEAM)
+                   .agg(F.count("*").alias("n"), F.sum("share").alias("total")), "pairs")
     start, _ = _unexplained(pairs.withColumn("rest", F.col("total")))
     zero = F.lit(0.0)
-    state = start.select("driverId", zero.alias("skill"), F.col("left").alias("r"), F.col("left").alias("p")).checkpoint()
+    state = stored(start.select("driverId", zero.alias("skill"), F.col("left").alias("r"), F.col("left").alias("p")), "state")
     size = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
     for _ in range(MAX_STEPS):
         if size ** 0.5 <= TOLERANCE * PENALTY:
@@ -70,11 +69,11 @@ def driver_skill(results: DataFrame, races: DataFrame) -> DataFrame:
         moved, _ = _unexplained(pairs.join(state.select("driverId", "p"), "driverId")
                                 .withColumn("rest", F.col("n") * F.col("p")))
         # The change of each driver's equation when all numbers move along p.
-        stepped = state.join(moved, "driverId").withColumn("q", F.col("left") + PENALTY * F.col("p")).checkpoint()
+        stepped = stored(state.join(moved, "driverId").withColumn("q", F.col("left") + PENALTY * F.col("p")), "step")
         length = size / stepped.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
         stepped = stepped.withColumns({"skill": F.col("skill") + length * F.col("p"), "r": F.col("r") - length * F.col("q")})
         before, size = size, stepped.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
-        state = stepped.select("driverId", "skill", "r", (F.col("r") + size / before * F.col("p")).alias("p")).checkpoint()
+        state = stored(stepped.select("driverId", "skill", "r", (F.col("r") + size / before * F.col("p")).alias("p")), "state")
     else:
         raise ArithmeticError("driver numbers did not settle")
     fitted = pairs.join(state.select("driverId", "skill"), "driverId")

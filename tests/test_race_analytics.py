@@ -100,6 +100,12 @@ def test_skill_equals_a_direct_solve(spark, sf001):
         assert abs(found[driver]["expected_share"] - solved[0] - solved[1 + at]) < 2e-4
 
 
+def test_skill_size_estimates_do_not_grow_with_the_steps(spark, sf001):
+    results, races = (read_feed_table(spark, sf001, name) for name in ("results", "races"))
+    plan = skill.driver_skill(results, races)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes() < 2 ** 200
+
+
 def test_shares_count_half_of_equal_places(spark):
     results = spark.createDataFrame([(i, 1, i, 1, order) for i, order in enumerate([1, 2, 2, 5, None])],
                                     "resultId bigint, raceId bigint, driverId bigint, constructorId bigint, positionOrder int")
