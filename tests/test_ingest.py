@@ -7,6 +7,7 @@ import os
 
 from paddock.operators.tables import Warehouse
 from paddock.sources.feeds import FEEDS
+from paddock.sources.schema import infer_csv_schema
 from paddock.streaming.ingest import full_reload, ingest_feeds, read_bronze, stored_schema
 
 
@@ -93,6 +94,15 @@ def test_multiline_json_array_and_single_object(spark, workdir):
     assert json.loads(rows[2]["_rescued_data"]) == {"duration": ""}
 
 
+def test_csv_names_are_known_before_all_files_are_read(spark, workdir, monkeypatch):
+    root = f"{workdir}/landing"
+    _write(root, "races", "r1.csv", '\n"race, id",year\n1,2020\n', 1_600_000_000)
+    reader, given = type(spark.read), []
+    monkeypatch.setattr(reader, "schema", lambda self, s, f=reader.schema: given.append(s) or f(self, s))
+    assert infer_csv_schema(spark, f"{root}/races").simpleString() == "struct<race, id:int,year:int>"
+    assert [s.names for s in given] == [["race, id", "year"]]
+
+
 def test_csv_header_inference_casts_and_surplus_fields(spark, workdir):
     root = f"{workdir}/landing"
     _write(root, "circuits", "c1.csv",
