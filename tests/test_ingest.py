@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql.types import StructType
+
 from paddock.operators.tables import Warehouse
 from paddock.sources.feeds import FEEDS
+from paddock.sources.rescue import type_json_records
 from paddock.sources.schema import infer_csv_schema
 from paddock.streaming.ingest import full_reload, ingest_feeds, read_bronze, stored_schema
 
@@ -45,6 +48,18 @@ RESULTS_FILE = "\n".join([
 ]) + "\n"
 
 
+def test_maps_are_built_only_for_rows_with_fields_outside_the_schema(spark):
+    schema = StructType.fromDDL("a int, b double, c string")
+    # Records made up for the test.
+    records = [('{"a": 1, "b": 2.5, "c": "x"}', None), ('{"a": "\\\\N", "b": "fast", "c": null}', {"a": "\\N", "b": "fast"}),
+               ('{"a": "one", "d": 4}', {"a": "one", "d": "4"}), ('{"a": 1, "d": null}', None), ("{}", None),
+               ("{broken", {"_corrupt_record": "{broken"})]
+    typed = type_json_records(spark.createDataFrame([r for r, _ in records], "string").toDF("record"), "record", schema)
+    assert [json.loads(r["_rescued_data"] or "null") for r in typed.collect()] == [want for _, want in records]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CASE WHEN (size(map_concat(") == plan.count("THEN CASE WHEN (size(map_concat(")
+
+
 def test_json_lines_typing_and_rescue(spark, workdir):
     root = f"{workdir}/landing"
     _write(root, "results", "results_1.json", RESULTS_FILE)
